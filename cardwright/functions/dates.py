@@ -41,7 +41,7 @@ def path_partition_date(path: Column) -> Column:
     year, month, day = segment("year"), segment("month"), segment("day")
     text = F.format_string("%04d-%02d-%02d", year, month, day)
     return F.when(year.isNotNull() & month.isNotNull() & day.isNotNull() & (year <= 9999),
-                  F.try_to_date(text, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def iso_day(c) -> Column:
