@@ -4,22 +4,26 @@ A feed day is finished when its folder ``<root>year=Y/month=M/day=D/`` holds
 the ``0.csv`` marker, which is always written after the day's other batch
 files. A resumed run starts the day after the newest finished day.
 
-Resumable exports compute every pending day in one Spark job, cut the lineage
-with a checkpoint, then write each day's folder in turn (each write replaces
-that day only). A stop between days loses nothing: the next run sees which
-days are finished and starts after them.
+Resumable exports compute every pending day in one Spark job and cut the
+lineage by staging the result as a day-partitioned table in the checkpoint
+folder. Each day's folder is then written by its own small job (each write
+replaces that day only); these jobs run side by side. A stop loses nothing:
+the next run sees which days are finished and starts after them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardwright.functions.dates import as_date, date_spine, path_partition_date
 from cardwright.plans import campaign, feed
 from cardwright.sinks import fs
+from cardwright.session import work_dir
 from cardwright.sinks.csv import write_escaped_csv_files
 from cardwright.sinks.exports import day_folder, export_day
 
@@ -68,9 +72,23 @@ def with_batch_files(records: DataFrame, width: int = BATCH_WIDTH, day_col: str
         .drop("_m", "_x")
 
 
-def _write_day_batches(day_rows: DataFrame, folder: str) -> list[str]:
+def _write_day_batches(day_rows: DataFrame, folder: str, hold_marker: bool = False):
     return write_escaped_csv_files(day_rows, "batch_file", "transaction_id", folder, last_file=MARKER,
-                                   columns=list(feed.FEED_COLUMNS))
+                                   columns=list(feed.FEED_COLUMNS), hold_last=hold_marker)
+
+
+def parallel_days(spark: SparkSession) -> int:
+    """How many day folders to write at once: small jobs run side by side."""
+    return max(1, min(8, spark.sparkContext.defaultParallelism))
+
+
+def stage_by_day(df: DataFrame, day_col: str, label: str) -> DataFrame:
+    """Cut the lineage by writing ``df`` as a day-partitioned table in the
+    checkpoint folder; each day's later read prunes to its own folder."""
+    path = work_dir(df.sparkSession, label)
+    df.write.partitionBy(day_col).parquet(path)
+    fields = [f for f in df.schema.fields if f.name != day_col] + [df.schema[day_col]]
+    return df.sparkSession.read.schema(StructType(fields)).parquet(path).select(*df.columns)
 
 
 def transaction_feed_batches(spark: SparkSession, txn, txn_detail, contact, participant, terminal, outlet,
@@ -99,21 +117,31 @@ def feed_resumable_backfill(spark: SparkSession, txn, txn_detail, contact, parti
 
     ``listing`` lists paths (relative to ``base``) of existing output. All
     pending days are computed in one job, each day enriched from its own
-    snapshots, then written day by day in date order, marker last.
-    ``stop_after`` writes only that many days (a deliberate stop, for resume
-    drills). Returns one row per written record with ``feed_day``.
+    snapshots, and staged as a day-partitioned table. Day folders are then
+    written side by side, but markers are put in place strictly in date
+    order, so finished days always form an unbroken run and a stop at any
+    point resumes without gaps or repeats. ``stop_after`` finishes only that
+    many days (a deliberate stop, for resume drills). Returns one row per
+    written record with ``feed_day``.
     """
     latest = latest_complete_partition(listing, root, marker, default).first()["latest_day"]
     first, last = latest + dt.timedelta(days=1), as_date(end)
     headers = feed.headers_by_day(txn, first, last)
     structs = feed.feed_structs_by_day(headers, txn_detail, contact, participant, terminal, outlet)
     records = feed.to_feed_records(structs, keep=("feed_day", "transaction_id"))
-    batched = with_batch_files(records, width, day_col="feed_day").checkpoint()
+    batched = stage_by_day(with_batch_files(records, width, day_col="feed_day"), "feed_day", "feed_backfill")
     days = [r["feed_day"] for r in batched.select("feed_day").distinct().orderBy("feed_day").collect()]
     if stop_after is not None:
         days = days[:stop_after]
-    for d in days:
-        _write_day_batches(batched.where(F.col("feed_day") == F.lit(d)), feed_day_folder(base, d, root))
+
+    def write(d):
+        return _write_day_batches(batched.where(F.col("feed_day") == F.lit(d)), feed_day_folder(base, d, root),
+                                  hold_marker=True)
+
+    with ThreadPoolExecutor(parallel_days(spark)) as pool:
+        results = list(pool.map(write, days))
+    for _, place_marker in results:
+        place_marker()
     return (batched.where(F.col("feed_day").isin(days) if days else F.lit(False))
             .select("feed_day", *feed.FEED_COLUMNS, "batch_file"))
 
@@ -136,16 +164,24 @@ def run_first_purchase_backfill(spark: SparkSession, txn, card, app_member, firs
     """Write the daily extract for every day of [first, last] under ``<prefix>/<day>/``.
 
     Days already written are skipped unless ``rerun``; each written day is
-    replaced as a whole (header-only when no card wins). Returns the rows of
-    every day of the range with ``observation_day``.
+    replaced as a whole (header-only when no card wins). The rows of all days
+    are computed in one job and staged by day; the small per-day writes then
+    run side by side. Returns the rows of every day of the range with
+    ``observation_day``.
     """
-    rows = campaign.first_purchase_backfill(txn, card, app_member, first, last, rules).checkpoint()
+    rows = campaign.first_purchase_backfill(txn, card, app_member, first, last, rules)
+    staged = stage_by_day(rows, "observation_day", "first_purchase_backfill")
     lo, hi = as_date(first), as_date(last)
     todo = [lo + dt.timedelta(days=k) for k in range((hi - lo).days + 1)] if lo <= hi else []
     if not rerun:
         todo = [d for d in todo if not extract_done(spark, prefix, d)]
     if stop_after is not None:
         todo = todo[:stop_after]
-    for d in todo:
-        export_day(rows.where(F.col("observation_day") == F.lit(d)).drop("observation_day"), prefix, d)
-    return rows
+    columns = [c for c in rows.columns if c != "observation_day"]
+
+    def write(d):
+        export_day(staged.where(F.col("observation_day") == F.lit(d)).select(*columns), prefix, d)
+
+    with ThreadPoolExecutor(parallel_days(spark)) as pool:
+        list(pool.map(write, todo))
+    return staged.select(*rows.columns)

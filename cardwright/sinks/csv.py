@@ -99,7 +99,7 @@ def write_escaped_csv(df: DataFrame, path: str, compression: str | None = None,
 
 
 def write_escaped_csv_files(df: DataFrame, file_col: str, order_col: str, path: str,
-                            last_file: str | None = None, columns=None) -> list[str]:
+                            last_file: str | None = None, columns=None, hold_last: bool = False):
     """Write escaped CSV files named by ``file_col`` values directly under ``path``.
 
     Rows of one file are clustered into one task with a window (ordered by
@@ -107,6 +107,10 @@ def write_escaped_csv_files(df: DataFrame, file_col: str, order_col: str, path:
     are written in one job partitioned by file, then renamed into place. The
     file named ``last_file`` is renamed last, so its presence marks that all
     the others are complete. ``path`` is replaced.
+
+    With ``hold_last`` the last file stays staged and a callable that puts it
+    in place is returned with the paths, so a caller can order markers
+    across several folders.
     """
     spark = df.sparkSession
     data = df.select(*(columns or [c for c in df.columns if c != file_col]))
@@ -128,13 +132,21 @@ def write_escaped_csv_files(df: DataFrame, file_col: str, order_col: str, path:
             raise RuntimeError(f"expected one file for {name}, found {len(parts)}")
         moves.append((name, parts[0], d))
     moves.sort(key=lambda m: (m[0] == last_file, m[0]))
-    done = []
-    for name, src, d in moves:
-        target = path.rstrip("/") + "/" + name
-        fs.rename(spark, src, target)
-        fs.delete_own(spark, d, recursive=True)
-        done.append(target)
-    return done
+
+    def place(batch):
+        placed = []
+        for name, src, d in batch:
+            target = path.rstrip("/") + "/" + name
+            fs.rename(spark, src, target)
+            fs.delete_own(spark, d, recursive=True)
+            placed.append(target)
+        return placed
+
+    if not hold_last:
+        return place(moves)
+    held = [m for m in moves if m[0] == last_file]
+    done = place([m for m in moves if m[0] != last_file])
+    return done, (lambda: place(held))
 
 
 # Options that make Spark's CSV writer keep '' apart from NULL and keep
