@@ -11,7 +11,13 @@ from pyspark.sql import types as T
 
 # Leading or trailing whitespace in the broad sense: Unicode white space (tabs,
 # no-break spaces, ideographic spaces) and the ASCII separators 0x1c-0x1f.
-# Spark's trim() only removes ASCII spaces, so a pattern is used instead.
+# Spark's trim() only removes ASCII spaces, so the characters are listed.
+# The set: U+0009-U+000D, U+001C-U+001F, space, U+0085, U+00A0, U+1680,
+# U+2000-U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                    "\u2028\u2029\u202f\u205f\u3000")
+# The same rule as a regular expression, for SQL text.
 EDGE_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
@@ -20,8 +26,12 @@ def _col(c) -> Column:
 
 
 def strip(c) -> Column:
-    """Remove all leading and trailing whitespace; NULL stays NULL."""
-    return F.regexp_replace(_col(c), EDGE_WHITESPACE, "")
+    """Remove all leading and trailing whitespace; NULL stays NULL.
+
+    ``btrim`` with an explicit character set avoids running a regular
+    expression on every value.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def strip_all_strings(df: DataFrame) -> DataFrame:
