@@ -64,8 +64,21 @@ def headers_by_day(txn: DataFrame, first=None, last=None, codes=ISSUING_CODES) -
     return txn.where(cond).distinct().withColumn("feed_day", F.col("partition_dt"))
 
 
-def _lines_of(txn_detail: DataFrame, headers: DataFrame) -> DataFrame:
+def _lines_of(txn_detail: DataFrame, headers: DataFrame, prune_by_id_range: bool = False) -> DataFrame:
+    """Lines of the headers' transactions, repeats kept.
+
+    Lines carry no landing day, so a day's lines would otherwise need a scan
+    of the whole line table. Ids rise with arrival, so one day's ids span a
+    narrow range: with ``prune_by_id_range`` that range (two scalars from
+    the day's headers) is pushed into the Parquet scan as literal bounds,
+    letting row groups outside it be skipped, before the exact semi-join.
+    """
     ids = headers.select("transaction_id").distinct()
+    if prune_by_id_range:
+        lo, hi = headers.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+        if lo is None:
+            return txn_detail.limit(0)
+        txn_detail = txn_detail.where(F.col("transaction_id").between(F.lit(lo), F.lit(hi)))
     return txn_detail.join(ids, "transaction_id", "left_semi")
 
 
@@ -85,7 +98,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 def enriched_lines(txn, txn_detail, group_ref, day, snapshot_day=None) -> DataFrame:
     """The day's issuing lines, typed, with their product-group categories."""
     headers = issuing_headers(txn, day)
-    lines = typed_lines(_lines_of(txn_detail, headers))
+    lines = typed_lines(_lines_of(txn_detail, headers, prune_by_id_range=True))
     groups = dims.feed_group_codes(group_ref, snapshot_day or day)
     return lines.join(groups, "group_code", "left").select(
         "transaction_id", "product_code", "group_code", "qty", "value", "std_pts", "bonus_pts",
@@ -112,9 +125,9 @@ def placeholder_product() -> Column:
         F.lit(0).cast("bigint").alias("productCode"), F.lit(0.0).alias("quantity"))
 
 
-def products_by_id(txn_detail: DataFrame, headers: DataFrame) -> DataFrame:
+def products_by_id(txn_detail: DataFrame, headers: DataFrame, prune_by_id_range: bool = False) -> DataFrame:
     """Sorted product arrays per transaction id, for the ids of ``headers``."""
-    lines = typed_lines(_lines_of(txn_detail, headers))
+    lines = typed_lines(_lines_of(txn_detail, headers, prune_by_id_range))
     return (lines.groupBy("transaction_id")
             .agg(F.sort_array(F.collect_list(_product_struct())).alias("products"),
                  F.count(F.lit(1)).alias("n_lines")))
@@ -129,7 +142,8 @@ def _attach_products(headers: DataFrame, products: DataFrame) -> DataFrame:
 def transaction_products(txn, txn_detail, day) -> DataFrame:
     """Each issuing header id of the day with its sorted product structs."""
     ids = issuing_headers(txn, day).select("transaction_id").distinct()
-    return _attach_products(ids, products_by_id(txn_detail, ids)).select("transaction_id", "products", "n_lines")
+    return _attach_products(ids, products_by_id(txn_detail, ids, prune_by_id_range=True)) \
+        .select("transaction_id", "products", "n_lines")
 
 
 def _attach_locations(headers: DataFrame, by_terminal: DataFrame, day_keyed: bool) -> DataFrame:
@@ -200,7 +214,7 @@ def feed_structs(txn, txn_detail, contact, participant, terminal, outlet, day, l
     """
     s = snapshot_day or day
     headers = issuing_headers(txn, day, lo, hi)
-    with_products = _attach_products(headers, products_by_id(txn_detail, headers))
+    with_products = _attach_products(headers, products_by_id(txn_detail, headers, prune_by_id_range=True))
     by_terminal = dims.location_by_terminal(dims.feed_terminal_locations(participant, terminal, outlet, s), keys=())
     j = _attach_locations(with_products, by_terminal, day_keyed=False)
     j = j.withColumn("contact_key", strict_card_key("card_no"))
