@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwright.functions.dates import day_diff
 from cardwright.functions.numbers import card_key
+from cardwright.functions.text import strip
 from cardwright.plans.campaign import ISSUING_CODES, is_issuing
+from cardwright.plans.dimensions import contacts_by_day
 
 
 def card_key_audit(txn: DataFrame, codes=ISSUING_CODES) -> DataFrame:
@@ -87,3 +89,33 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
 def contact_history(card: DataFrame, contact: DataFrame) -> DataFrame:
     """Card registrations and contact snapshots as one contact-history table."""
     return union_by_name(card, contact)
+
+
+def card_reissue_history(card: DataFrame) -> DataFrame:
+    """Cards registered more than once: how often, first and last registration
+    day, and how many distinct stripped mobiles they were registered with."""
+    keyed = card.select(card_key("card_no").alias("card_no"), "assign_date", strip("mobile").alias("mobile")) \
+        .where(F.col("card_no").isNotNull())
+    g = keyed.groupBy("card_no").agg(F.count(F.lit(1)).alias("registrations"),
+                                     F.min("assign_date").alias("first_assign_date"),
+                                     F.max("assign_date").alias("last_assign_date"),
+                                     F.countDistinct("mobile").alias("distinct_mobiles"))
+    return g.where(F.col("registrations") > 1)
+
+
+def contact_changes(contact: DataFrame) -> DataFrame:
+    """Cards whose feed identity (user id and type) changed between two
+    consecutive snapshots in which the card has a usable contact.
+
+    The per-card window holds one row per snapshot day, so it stays small
+    however many cards there are.
+    """
+    c = contacts_by_day(contact, None).select("card_no", "snapshot_date", "user_id", "user_type")
+    w = Window.partitionBy("card_no").orderBy("snapshot_date")
+    c = c.select("*", F.lag("snapshot_date").over(w).alias("prev_snapshot_date"),
+                 F.lag("user_id").over(w).alias("prev_user_id"), F.lag("user_type").over(w).alias("prev_user_type"))
+    changed = c.where(F.col("prev_snapshot_date").isNotNull()
+                      & ~(F.col("user_id").eqNullSafe(F.col("prev_user_id"))
+                          & F.col("user_type").eqNullSafe(F.col("prev_user_type"))))
+    return changed.select("card_no", "prev_snapshot_date", "snapshot_date", "prev_user_id", "prev_user_type",
+                          "user_id", "user_type")

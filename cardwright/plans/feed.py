@@ -283,3 +283,15 @@ def feed_daily_reconciliation(txn, txn_detail, contact, participant, terminal, o
                       F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
                       F.coalesce("products", F.lit(0)).cast("bigint").alias("products"),
                       F.coalesce("empty_headers", F.lit(0)).cast("bigint").alias("empty_headers"))
+
+
+def partner_daily_issuance(txn, txn_detail, contact, participant, terminal, outlet, first, last) -> DataFrame:
+    """Feed records, amounts and points per landing day and partner, each day
+    enriched from its own snapshots ('' is the partner of unmatched terminals)."""
+    headers = headers_by_day(txn, first, last)
+    f = feed_structs_by_day(headers, txn_detail, contact, participant, terminal, outlet)
+    return f.groupBy(F.col("feed_day").alias("day"), "partner").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum("amount").alias("amount"),
+        F.sum("points.standard").alias("standard_points"),
+        F.sum("points.bonus").alias("bonus_points"))

@@ -358,3 +358,17 @@ def write_by_extension(spark: SparkSession, root: str, extension: str = ".csv")
     if fmt == "csv.gz":
         return file_sources.read_csv_files(spark, target, rows.schema, suffixes=(".csv.gz",), encoding="gzip")
     return file_sources.read_csv_files(spark, target, rows.schema)
+
+
+# ---- programme reports ----------------------------------------------------------
+
+def partner_daily_issuance(spark: SparkSession, root: str) -> DataFrame:
+    return feed.partner_daily_issuance(*_feed_tables(_wh(spark, root)), BUSINESS_FIRST_DAY, BUSINESS_LAST_DAY)
+
+
+def contact_changes(spark: SparkSession, root: str) -> DataFrame:
+    return audits.contact_changes(_wh(spark, root).contact)
+
+
+def card_reissue_history(spark: SparkSession, root: str) -> DataFrame:
+    return audits.card_reissue_history(_wh(spark, root).card)
