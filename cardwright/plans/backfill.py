@@ -127,7 +127,7 @@ def feed_resumable_backfill(spark: SparkSession, txn, txn_detail, contact, parti
     latest = latest_complete_partition(listing, root, marker, default).first()["latest_day"]
     first, last = latest + dt.timedelta(days=1), as_date(end)
     headers = feed.headers_by_day(txn, first, last)
-    structs = feed.feed_structs_by_day(headers, txn_detail, contact, participant, terminal, outlet)
+    structs = feed.feed_structs_by_day(headers, txn_detail, contact, participant, terminal, outlet, first, last)
     records = feed.to_feed_records(structs, keep=("feed_day", "transaction_id"))
     batched = stage_by_day(with_batch_files(records, width, day_col="feed_day"), "feed_day", "feed_backfill")
     days = [r["feed_day"] for r in batched.select("feed_day").distinct().orderBy("feed_day").collect()]

@@ -9,10 +9,11 @@ combination with the lowest transaction id over all history; the daily
 extract reports the winners that landed on the observation day.
 
 Plan shape: the transaction scan is filtered and pruned at the Parquet
-reader, joined to the app and card tables on the integer card key with the
-day band as a join residual, and winners are picked with a hash aggregate of
-``min(struct(...))``. Its partial (map-side) aggregation means a hot card,
-such as a shared counter card, never gathers its rows into one task.
+reader, joined once to the pre-joined app and card rows on the integer card
+key with both day bands as the join residual (hot cards salted), and
+winners are picked with a hash aggregate of ``min(struct(...))``. Its partial
+(map-side) aggregation means a hot card, such as a shared counter card,
+never gathers its rows into one task.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from cardwright.functions.dates import as_date, date_spine, day_diff
 from cardwright.functions.numbers import card_key, strict_card_key
 from cardwright.functions.text import scrub_commas, strip
+from cardwright.operators.skew import DEFAULT_ROWS_PER_TASK, SALT, salt_sides
 
 # Issuing transaction type codes, after stripping.
 ISSUING_CODES = ("0", "4")
@@ -41,6 +43,9 @@ class CampaignRules:
     window_lo: int = -2
     window_hi: int = 30
     issuing_codes: tuple = ISSUING_CODES
+    # Cards with more campaign transactions than this are salted in the
+    # member join (None: no hot-key pass).
+    hot_card_rows: int | None = DEFAULT_ROWS_PER_TASK
 
 
 DEFAULT_RULES = CampaignRules()
@@ -79,21 +84,41 @@ def _campaign_members(card: DataFrame, app_member: DataFrame, rules: CampaignRul
     return cards, apps
 
 
+def campaign_members(card: DataFrame, app_member: DataFrame, rules: CampaignRules = DEFAULT_RULES) -> DataFrame:
+    """Every (app install, card registration) pair of the same integer card key.
+
+    A card has few registrations and installs, so this member-sized table
+    has a handful of rows per card.
+    """
+    cards, apps = _campaign_members(card, app_member, rules)
+    return apps.join(cards, apps.a_key == cards.c_key, "inner").select(
+        F.col("a_key").alias("m_key"), "createddateutc", "assign_date", "mobile", "mobile_original", "raw_name")
+
+
 def qualifying_combinations(txn: DataFrame, card: DataFrame, app_member: DataFrame, last_day=None,
                             rules: CampaignRules = DEFAULT_RULES) -> DataFrame:
     """Every qualifying (transaction, card row, app row) combination.
 
     Carries both day differences and the card holder's contact columns;
-    repeated source rows give repeated combinations.
+    repeated source rows give repeated combinations. Transactions meet the
+    pre-joined members in a single equi-join on the card key with both day
+    bands as its residual: broadcast when the members are small, otherwise a
+    sort-merge join. Cards with more transactions than
+    ``rules.hot_card_rows`` (a shared counter card) are salted so that their
+    rows spread over several tasks.
     """
     t = _campaign_txn(txn, last_day, rules)
-    cards, apps = _campaign_members(card, app_member, rules)
+    members = campaign_members(card, app_member, rules)
+    if txn.isStreaming:
+        t, members = t.withColumn(SALT, F.lit(0)), members.withColumn(SALT, F.lit(0))
+    else:
+        spread = F.xxhash64("transaction_id", "partition_dt", "transaction_date")
+        t, members = salt_sides(t, "card_key", members, "m_key", spread, rules.hot_card_rows)
     app_diff = day_diff(F.col("transaction_date"), F.col("createddateutc"))
     reg_diff = day_diff(F.col("transaction_date"), F.col("assign_date"))
-    joined = (t.join(apps, (t.card_key == apps.a_key)
-                     & app_diff.between(rules.window_lo, rules.window_hi), "inner")
-              .join(cards, (F.col("card_key") == cards.c_key)
-                    & reg_diff.between(rules.window_lo, rules.window_hi), "inner"))
+    joined = t.join(members, (t.card_key == members.m_key) & (t[SALT] == members[SALT])
+                    & app_diff.between(rules.window_lo, rules.window_hi)
+                    & reg_diff.between(rules.window_lo, rules.window_hi), "inner")
     return joined.select(
         "transaction_id", F.col("card_key").alias("card_no"), "total_txn_value", "transaction_date",
         "partition_dt", "assign_date", "createddateutc",

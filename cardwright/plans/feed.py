@@ -223,9 +223,27 @@ def feed_structs(txn, txn_detail, contact, participant, terminal, outlet, day, l
     return j.select("transaction_id", "n_lines", *_feed_struct_columns(j))
 
 
-def feed_structs_by_day(headers: DataFrame, txn_detail, contact, participant, terminal, outlet) -> DataFrame:
+def _snapshot_days(df: DataFrame, first=None, last=None, days=None) -> DataFrame:
+    if days is not None:
+        return df.where(F.col("snapshot_date").isin([as_date(d) for d in days]))
+    if first is not None:
+        df = df.where(F.col("snapshot_date") >= F.lit(as_date(first)))
+    if last is not None:
+        df = df.where(F.col("snapshot_date") <= F.lit(as_date(last)))
+    return df
+
+
+def feed_structs_by_day(headers: DataFrame, txn_detail, contact, participant, terminal, outlet,
+                        first=None, last=None, days=None) -> DataFrame:
     """The feed for headers carrying ``feed_day``, each day enriched from that
-    day's snapshots. Output adds ``feed_day``, ``transaction_id``, ``n_lines``."""
+    day's snapshots. Output adds ``feed_day``, ``transaction_id``, ``n_lines``.
+
+    ``first``/``last`` or ``days`` bound the snapshot days read from the
+    dimension tables (the filter reaches their scans), so a range of days or
+    a micro-batch reads only the snapshots it needs.
+    """
+    participant, terminal, outlet, contact = (_snapshot_days(t, first, last, days)
+                                              for t in (participant, terminal, outlet, contact))
     with_products = _attach_products(headers, products_by_id(txn_detail, headers))
     locs = dims.terminal_locations_by_day(participant, terminal, outlet, None)
     by_terminal = dims.location_by_terminal(locs, keys=("snapshot_date",))
@@ -269,7 +287,7 @@ def feed_products_flat(txn, txn_detail, contact, participant, terminal, outlet,
 def feed_daily_reconciliation(txn, txn_detail, contact, participant, terminal, outlet, first, last) -> DataFrame:
     """Per day: headers, records, lines, products and header-without-line counts."""
     headers = headers_by_day(txn, first, last)
-    feed = feed_structs_by_day(headers, txn_detail, contact, participant, terminal, outlet)
+    feed = feed_structs_by_day(headers, txn_detail, contact, participant, terminal, outlet, first, last)
     per_day = feed.groupBy("feed_day").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("n_lines").alias("lines"),
@@ -289,7 +307,7 @@ def partner_daily_issuance(txn, txn_detail, contact, participant, terminal, outl
     """Feed records, amounts and points per landing day and partner, each day
     enriched from its own snapshots ('' is the partner of unmatched terminals)."""
     headers = headers_by_day(txn, first, last)
-    f = feed_structs_by_day(headers, txn_detail, contact, participant, terminal, outlet)
+    f = feed_structs_by_day(headers, txn_detail, contact, participant, terminal, outlet, first, last)
     return f.groupBy(F.col("feed_day").alias("day"), "partner").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("amount").alias("amount"),

@@ -8,6 +8,7 @@ neither loses nor repeats output.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,15 @@ from cardwright.plans import campaign, feed
 
 def _batch_writer(out_path: str, fn=None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        data = fn(batch) if fn else batch
-        data.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
+        if fn is None:
+            batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
+            return
+        # The micro-batch feeds several branches of the plan; compute it once.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fn(batch).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 
@@ -85,7 +93,9 @@ def run_transaction_feed_stream(spark: SparkSession, txn_path: str, txn_detail,
     headers = feed_stream_headers(reader.parquet(txn_path), dedupe_delay)
 
     def to_records(batch: DataFrame) -> DataFrame:
-        structs = feed.feed_structs_by_day(batch, txn_detail, contact, participant, terminal, outlet)
+        # The landing days of one micro-batch are few; only their snapshots are read.
+        days = [r["feed_day"] for r in batch.select("feed_day").distinct().collect()]
+        structs = feed.feed_structs_by_day(batch, txn_detail, contact, participant, terminal, outlet, days=days)
         return feed.to_feed_records(structs, keep=("feed_day",))
 
     _drain(headers, _batch_writer(out_path, to_records), checkpoint, "append")
