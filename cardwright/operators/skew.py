@@ -24,27 +24,54 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> list[tuple]:
-    """(key, salts) for every non-NULL key holding more than ``rows_per_task`` rows."""
-    counts = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > F.lit(rows_per_task)))
-    return [(r[key], int(math.ceil(r["n"] / rows_per_task))) for r in counts.collect()]
+def _keys(key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
 
 
-def salt_sides(big: DataFrame, big_key: str, small: DataFrame, small_key: str, spread: Column,
+def hot_keys(df: DataFrame, key, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> list[tuple]:
+    """(key value(s), salts) for every non-NULL key holding more than ``rows_per_task`` rows.
+
+    ``key`` is a column name or a list of names (then the key value is a tuple).
+    """
+    cols = _keys(key)
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    counts = (df.where(cond).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > F.lit(rows_per_task)))
+    out = []
+    for r in counts.collect():
+        value = r[cols[0]] if len(cols) == 1 else tuple(r[c] for c in cols)
+        out.append((value, int(math.ceil(r["_n"] / rows_per_task))))
+    return out
+
+
+def _key_expr(cols: list[str]) -> Column:
+    return F.col(cols[0]) if len(cols) == 1 else F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
+
+
+def _key_lit(value, n: int) -> Column:
+    if n == 1:
+        return F.lit(value)
+    return F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(value)])
+
+
+def salt_sides(big: DataFrame, big_key, small: DataFrame, small_key, spread: Column,
                rows_per_task: int | None = DEFAULT_ROWS_PER_TASK) -> tuple[DataFrame, DataFrame]:
     """Add a ``_salt`` column to both sides of a join on ``big_key = small_key``.
 
-    ``spread`` is a column of the large side used to scatter a hot key's
-    rows (for example a hash of the row id). Join on the keys and ``_salt``.
-    With ``rows_per_task`` None no salting is done (salt 0 everywhere).
+    Keys are a column name or matching lists of names. ``spread`` is a
+    column of the large side used to scatter a hot key's rows (for example a
+    hash of the row id). Join on the keys and ``_salt``. With
+    ``rows_per_task`` None no salting is done (salt 0 everywhere).
     """
-    hot = hot_keys(big, big_key, rows_per_task) if rows_per_task else []
+    bk, sk = _keys(big_key), _keys(small_key)
+    hot = hot_keys(big, bk, rows_per_task) if rows_per_task else []
     if not hot:
         return big.withColumn(SALT, F.lit(0)), small.withColumn(SALT, F.lit(0))
-    salts = F.create_map(*[F.lit(v) for k, n in hot for v in (k, n)])
-    n_big = F.coalesce(F.try_element_at(salts, F.col(big_key)), F.lit(1))
-    n_small = F.coalesce(F.try_element_at(salts, F.col(small_key)), F.lit(1))
+    salts = F.create_map(*[c for k, n in hot for c in (_key_lit(k, len(bk)), F.lit(n))])
+    n_big = F.coalesce(F.try_element_at(salts, _key_expr(bk)), F.lit(1))
+    n_small = F.coalesce(F.try_element_at(salts, _key_expr(sk)), F.lit(1))
     big_salted = big.withColumn(SALT, F.pmod(spread, n_big).cast("int"))
     small_salted = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_small - 1)))
     return big_salted, small_salted

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from cardwright.functions.dates import as_date
 from cardwright.functions.numbers import decimal_or_null, integral_or_null, strict_card_key
 from cardwright.functions.text import escape_json_quotes, strip
+from cardwright.operators.skew import DEFAULT_ROWS_PER_TASK, SALT, salt_sides
 from cardwright.plans import dimensions as dims
 from cardwright.plans.campaign import ISSUING_CODES, is_issuing
 
@@ -33,6 +34,8 @@ FEED_TYPE = "issue"
 FEED_COLUMNS = ("cardId", "user", "amount", "gateway", "issuedAt", "merchantReference", "partner",
                 "paymentMode", "points", "products", "terminalId", "type", "latitude", "longitude")
 JSON_COLUMNS = ("user", "gateway", "points", "products")
+# Headers of one card (per day) beyond this many are salted in the contact join.
+HOT_CARD_HEADERS = DEFAULT_ROWS_PER_TASK
 
 PRODUCT_TYPE = T.StructType([
     T.StructField("amount", T.DoubleType()),
@@ -206,8 +209,19 @@ def _contacts_as_struct(contacts: DataFrame, day_keyed: bool) -> DataFrame:
     return contacts.select(*cols)
 
 
+def _attach_contacts(headers: DataFrame, contacts: DataFrame, keys: list[str],
+                     hot_rows: int | None) -> DataFrame:
+    """Left-join the one-row-per-card contacts at header grain. A shared
+    counter card holds many headers, so hot cards are salted."""
+    if headers.isStreaming:
+        return headers.join(contacts, keys, "left")
+    spread = F.xxhash64("transaction_id", "partition_dt")
+    h, c = salt_sides(headers, keys, contacts, keys, spread, hot_rows)
+    return h.join(c, [*keys, SALT], "left").drop(SALT)
+
+
 def feed_structs(txn, txn_detail, contact, participant, terminal, outlet, day, lo=None, hi=None,
-                 snapshot_day=None) -> DataFrame:
+                 snapshot_day=None, hot_card_rows: int | None = HOT_CARD_HEADERS) -> DataFrame:
     """One day's feed with user, gateway, points and products still as structs.
 
     Also carries ``transaction_id`` and ``n_lines`` for checks.
@@ -219,7 +233,7 @@ def feed_structs(txn, txn_detail, contact, participant, terminal, outlet, day, l
     j = _attach_locations(with_products, by_terminal, day_keyed=False)
     j = j.withColumn("contact_key", strict_card_key("card_no"))
     contacts = _contacts_as_struct(dims.feed_contacts(contact, s), day_keyed=False)
-    j = j.join(contacts, "contact_key", "left")
+    j = _attach_contacts(j, contacts, ["contact_key"], hot_card_rows)
     return j.select("transaction_id", "n_lines", *_feed_struct_columns(j))
 
 
@@ -234,7 +248,8 @@ def _snapshot_days(df: DataFrame, first=None, last=None, days=None) -> DataFrame
 
 
 def feed_structs_by_day(headers: DataFrame, txn_detail, contact, participant, terminal, outlet,
-                        first=None, last=None, days=None) -> DataFrame:
+                        first=None, last=None, days=None,
+                        hot_card_rows: int | None = HOT_CARD_HEADERS) -> DataFrame:
     """The feed for headers carrying ``feed_day``, each day enriched from that
     day's snapshots. Output adds ``feed_day``, ``transaction_id``, ``n_lines``.
 
@@ -250,7 +265,7 @@ def feed_structs_by_day(headers: DataFrame, txn_detail, contact, participant, te
     j = _attach_locations(with_products, by_terminal, day_keyed=True)
     j = j.withColumn("contact_key", strict_card_key("card_no"))
     contacts = _contacts_as_struct(dims.contacts_by_day(contact, None), day_keyed=True)
-    j = j.join(contacts, ["feed_day", "contact_key"], "left")
+    j = _attach_contacts(j, contacts, ["feed_day", "contact_key"], hot_card_rows)
     return j.select("feed_day", "transaction_id", "n_lines", *_feed_struct_columns(j))
 
 
@@ -261,10 +276,10 @@ def to_feed_records(structs: DataFrame, keep=()) -> DataFrame:
 
 
 def transaction_feed(txn, txn_detail, contact, participant, terminal, outlet, day, lo=None, hi=None,
-                     snapshot_day=None) -> DataFrame:
+                     snapshot_day=None, hot_card_rows: int | None = HOT_CARD_HEADERS) -> DataFrame:
     """The partner feed for one landing day (and optional id range)."""
     return to_feed_records(feed_structs(txn, txn_detail, contact, participant, terminal, outlet,
-                                        day, lo, hi, snapshot_day))
+                                        day, lo, hi, snapshot_day, hot_card_rows))
 
 
 def escape_feed_json(feed: DataFrame) -> DataFrame:
@@ -284,10 +299,12 @@ def feed_products_flat(txn, txn_detail, contact, participant, terminal, outlet,
                     F.col("p.productCode").alias("product_code"), F.col("p.quantity").alias("quantity"))
 
 
-def feed_daily_reconciliation(txn, txn_detail, contact, participant, terminal, outlet, first, last) -> DataFrame:
+def feed_daily_reconciliation(txn, txn_detail, contact, participant, terminal, outlet, first, last,
+                              hot_card_rows: int | None = HOT_CARD_HEADERS) -> DataFrame:
     """Per day: headers, records, lines, products and header-without-line counts."""
     headers = headers_by_day(txn, first, last)
-    feed = feed_structs_by_day(headers, txn_detail, contact, participant, terminal, outlet, first, last)
+    feed = feed_structs_by_day(headers, txn_detail, contact, participant, terminal, outlet, first, last,
+                               hot_card_rows=hot_card_rows)
     per_day = feed.groupBy("feed_day").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("n_lines").alias("lines"),

@@ -106,3 +106,19 @@ def test_escaped_json_parses_back_to_feed(spark, sf001):
         key = r.gateway.replace('\\"', '"')
         for c in feed.JSON_COLUMNS:
             assert json.loads(getattr(r, c).replace('\\"', '"')) == json.loads(getattr(plain[key], c))
+
+
+def test_salting_hot_cards_keeps_feed(spark, sf001):
+    from cardwright.operators import skew
+    from cardwright.warehouse import open_warehouse
+    w = open_warehouse(spark, sf001)
+    tables = (w.txn, w.txn_detail, w.contact, w.participant, w.terminal, w.outlet)
+    headers = feed.issuing_headers(w.txn, "2024-08-10").withColumn("contact_key", feed.strict_card_key("card_no"))
+    assert skew.hot_keys(headers, "contact_key", 2), "the test needs a card with several headers"
+    key = lambda rows: sorted(map(tuple, rows), key=str)
+    plain = key(feed.transaction_feed(*tables, "2024-08-10", hot_card_rows=None).collect())
+    salted = key(feed.transaction_feed(*tables, "2024-08-10", hot_card_rows=2).collect())
+    assert salted == plain
+    a = key(feed.feed_daily_reconciliation(*tables, "2024-08-01", "2024-08-12", hot_card_rows=None).collect())
+    b = key(feed.feed_daily_reconciliation(*tables, "2024-08-01", "2024-08-12", hot_card_rows=2).collect())
+    assert a == b
