@@ -5,15 +5,17 @@ the ``0.csv`` marker, which is always written after the day's other batch
 files. A resumed run starts the day after the newest finished day.
 
 Resumable exports compute every pending day in one Spark job and cut the
-lineage by staging the result as a day-partitioned table in the checkpoint
-folder. Each day's folder is then written by its own small job (each write
-replaces that day only); these jobs run side by side. A stop loses nothing:
-the next run sees which days are finished and starts after them.
+lineage with a checkpoint (written to the checkpoint folder). New day
+folders are then written together in one job and moved into place by
+renames; a day whose folder already exists is replaced by its own overwrite.
+A stop loses nothing: the next run sees which days are finished and starts
+after them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from cardwright.functions.dates import as_date, date_spine, path_partition_date
 from cardwright.plans import campaign, feed
 from cardwright.sinks import fs
 from cardwright.session import work_dir
-from cardwright.sinks.csv import write_escaped_csv_files
+from cardwright.sinks.csv import stage_escaped_csv_groups, write_escaped_csv_files
 from cardwright.sinks.exports import day_folder, export_day
 
 FEED_ROOT = "txn_feed/type=issue/"
@@ -117,10 +119,12 @@ def feed_resumable_backfill(spark: SparkSession, txn, txn_detail, contact, parti
 
     ``listing`` lists paths (relative to ``base``) of existing output. All
     pending days are computed in one job, each day enriched from its own
-    snapshots, and staged as a day-partitioned table. Day folders are then
-    written side by side, but markers are put in place strictly in date
-    order, so finished days always form an unbroken run and a stop at any
-    point resumes without gaps or repeats. ``stop_after`` finishes only that
+    snapshots, and checkpointed. Day folders are then written, but markers
+    are put in place strictly in date order, so finished days always form an unbroken run and a stop at any
+    point resumes without gaps or repeats. New day folders are written in
+    one job (one file per batch, staged inside ``base``) and moved into place
+    by renames; a day whose folder already exists (a stopped earlier run) is
+    replaced by its own overwrite. ``stop_after`` finishes only that
     many days (a deliberate stop, for resume drills). Returns one row per
     written record with ``feed_day``.
     """
@@ -129,19 +133,38 @@ def feed_resumable_backfill(spark: SparkSession, txn, txn_detail, contact, parti
     headers = feed.headers_by_day(txn, first, last)
     structs = feed.feed_structs_by_day(headers, txn_detail, contact, participant, terminal, outlet, first, last)
     records = feed.to_feed_records(structs, keep=("feed_day", "transaction_id"))
-    batched = stage_by_day(with_batch_files(records, width, day_col="feed_day"), "feed_day", "feed_backfill")
+    batched = with_batch_files(records, width, day_col="feed_day").checkpoint()
     days = [r["feed_day"] for r in batched.select("feed_day").distinct().orderBy("feed_day").collect()]
     if stop_after is not None:
         days = days[:stop_after]
-
-    def write(d):
+    fresh = [d for d in days if not fs.exists(spark, feed_day_folder(base, d, root))]
+    again = [d for d in days if d not in fresh]
+
+    markers = {}
+    if fresh:
+        staging = f"{base.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+        staged = stage_escaped_csv_groups(batched.where(F.col("feed_day").isin(fresh)), ["feed_day", "batch_file"],
+                                          "transaction_id", staging, list(feed.FEED_COLUMNS))
+        for (day_text, name), src in sorted(staged.items()):
+            target = f"{feed_day_folder(base, day_text, root)}/{name}"
+            if name == marker:
+                markers[as_date(day_text)] = (src, target)
+            else:
+                fs.rename(spark, src, target)
+
+    def rewrite(d):
         return _write_day_batches(batched.where(F.col("feed_day") == F.lit(d)), feed_day_folder(base, d, root),
-                                  hold_marker=True)
+                                  hold_marker=True)[1]
 
     with ThreadPoolExecutor(parallel_days(spark)) as pool:
-        results = list(pool.map(write, days))
-    for _, place_marker in results:
-        place_marker()
+        placers = dict(zip(again, pool.map(rewrite, again)))
+    for d in days:
+        if d in markers:
+            fs.rename(spark, *markers[d])
+        else:
+            placers[d]()
+    if fresh:
+        fs.delete_own(spark, staging, recursive=True)
     return (batched.where(F.col("feed_day").isin(days) if days else F.lit(False))
             .select("feed_day", *feed.FEED_COLUMNS, "batch_file"))
 
@@ -165,12 +188,14 @@ def run_first_purchase_backfill(spark: SparkSession, txn, card, app_member, firs
 
     Days already written are skipped unless ``rerun``; each written day is
     replaced as a whole (header-only when no card wins). The rows of all days
-    are computed in one job and staged by day; the small per-day writes then
-    run side by side. Returns the rows of every day of the range with
+    are computed in one job and checkpointed; new day folders are then
+    written in one job (one file per day) and moved into place by renames,
+    while days whose folder already exists are replaced by their own
+    overwrite. Returns the rows of every day of the range with
     ``observation_day``.
     """
     rows = campaign.first_purchase_backfill(txn, card, app_member, first, last, rules)
-    staged = stage_by_day(rows, "observation_day", "first_purchase_backfill")
+    staged = rows.checkpoint()
     lo, hi = as_date(first), as_date(last)
     todo = [lo + dt.timedelta(days=k) for k in range((hi - lo).days + 1)] if lo <= hi else []
     if not rerun:
@@ -178,10 +203,25 @@ def run_first_purchase_backfill(spark: SparkSession, txn, card, app_member, firs
     if stop_after is not None:
         todo = todo[:stop_after]
     columns = [c for c in rows.columns if c != "observation_day"]
-
-    def write(d):
+    fresh = [d for d in todo if not fs.exists(spark, day_folder(prefix, d))]
+    again = [d for d in todo if d not in fresh]
+
+    if fresh:
+        staging = f"{prefix.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+        files = stage_escaped_csv_groups(staged.where(F.col("observation_day").isin(fresh)), "observation_day",
+                                         "card_no", staging, columns)
+        for d in fresh:
+            src = files.get((d.isoformat(),))
+            folder = day_folder(prefix, d)
+            if src is None:
+                fs.write_text(spark, f"{folder}/part-00000-header.csv", ",".join(columns) + "\n")
+            else:
+                fs.rename(spark, src, f"{folder}/{src.rsplit('/', 1)[-1]}")
+        fs.delete_own(spark, staging, recursive=True)
+
+    def rewrite(d):
         export_day(staged.where(F.col("observation_day") == F.lit(d)).select(*columns), prefix, d)
 
     with ThreadPoolExecutor(parallel_days(spark)) as pool:
-        list(pool.map(write, todo))
+        list(pool.map(rewrite, again))
     return staged.select(*rows.columns)

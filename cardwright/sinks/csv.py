@@ -18,6 +18,8 @@ distinct from NULL and surrounding spaces survive.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,6 +151,43 @@ def write_escaped_csv_files(df: DataFrame, file_col: str, order_col: str, path:
     return done, (lambda: place(held))
 
 
+def stage_escaped_csv_groups(df: DataFrame, group_cols, order_col: str, staging: str,
+                             columns=None) -> dict[tuple, str]:
+    """Write one escaped CSV file (with its header) per distinct value of
+    ``group_cols`` under ``staging``, all in one job.
+
+    A window over each group clusters its rows into one task and marks its
+    first row for the header; the write is partitioned by the group columns,
+    so each group becomes exactly one file. Part files get a ``.csv`` suffix.
+    Returns {group values: staged file path}; groups are strings as they
+    appear in folder names.
+    """
+    spark = df.sparkSession
+    groups = [group_cols] if isinstance(group_cols, str) else list(group_cols)
+    data = df.select(*(columns or [c for c in df.columns if c not in groups]))
+    header = header_line(data)
+    rn = F.row_number().over(Window.partitionBy(*groups).orderBy(order_col))
+    out = df.select(*[F.col(g).cast("string").alias(g) for g in groups], rn.alias("_rn"),
+                    escaped_line(data).alias("_line"))
+    out = out.select(*groups, F.when(F.col("_rn") == 1, F.concat(F.lit(header + "\n"), F.col("_line")))
+                     .otherwise(F.col("_line")).alias("value"))
+    out.write.mode("errorifexists").option("maxRecordsPerFile", 0).partitionBy(*groups).text(staging)
+    root = fs.qualify(spark, staging).rstrip("/") + "/"
+    staged = {}
+    for p, _, _ in fs.list_files(spark, staging):
+        rel = p[len(root):]
+        parts = rel.split("/")
+        if not parts[-1].startswith("part-"):
+            continue
+        values = tuple(unquote(seg.split("=", 1)[1]) for seg in parts[:-1])
+        if values in staged:
+            raise RuntimeError(f"expected one file for {values}")
+        target = p.rsplit("/", 1)[0] + "/" + parts[-1].split(".", 1)[0] + ".csv"
+        fs.rename(spark, p, target)
+        staged[values] = target
+    return staged
+
+
 # Options that make Spark's CSV writer keep '' apart from NULL and keep
 # surrounding whitespace.
 QUOTED_CSV_OPTIONS = {
