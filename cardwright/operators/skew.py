@@ -4,13 +4,14 @@ A few keys can hold a large share of the rows (a shared counter card takes
 about a tenth of all transactions). In a shuffle join every row of a key
 goes to one task, so such keys would stall the stage. Hot keys are found
 exactly with a partial aggregate of the key column (map-side combined, so
-cheap), and only keys with more than ``rows_per_task`` rows are salted: their
+cheap) inside the same plan, and only keys with more than ``rows_per_task``
+rows are salted: their
 rows on the large side are spread over ``ceil(rows / rows_per_task)`` salts,
 and their few rows on the small side are replicated once per salt. Other
 keys keep salt 0, so the join result is unchanged and nothing is dropped.
 
-The hot-key list is bounded by ``total rows / rows_per_task`` entries, so it
-is safe to bring to the driver and embed in the plan as a literal map.
+The hot-key table is bounded by ``total rows / rows_per_task`` entries, so it
+is safe to broadcast to both sides of the join.
 """
 
 from __future__ import annotations
@@ -56,22 +57,47 @@ def _key_lit(value, n: int) -> Column:
     return F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(value)])
 
 
+def hot_key_table(df: DataFrame, key, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Hot keys with their salt counts as a (lazy) table: ``_h0.., _salts``.
+
+    It has at most ``rows / rows_per_task`` rows, which bounds its size and
+    makes it safe to broadcast.
+    """
+    cols = _keys(key)
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    counts = df.where(cond).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(rows_per_task))
+    return counts.select(*[F.col(c).alias(f"_h{i}") for i, c in enumerate(cols)],
+                         F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_salts"))
+
+
+def _with_salts(df: DataFrame, cols: list[str], hot: DataFrame) -> DataFrame:
+    cond = None
+    for i, c in enumerate(cols):
+        e = df[c] == hot[f"_h{i}"]
+        cond = e if cond is None else cond & e
+    joined = df.join(F.broadcast(hot), cond, "left")
+    return joined.drop(*[f"_h{i}" for i in range(len(cols))])
+
+
 def salt_sides(big: DataFrame, big_key, small: DataFrame, small_key, spread: Column,
                rows_per_task: int | None = DEFAULT_ROWS_PER_TASK) -> tuple[DataFrame, DataFrame]:
     """Add a ``_salt`` column to both sides of a join on ``big_key = small_key``.
 
     Keys are a column name or matching lists of names. ``spread`` is a
     column of the large side used to scatter a hot key's rows (for example a
-    hash of the row id). Join on the keys and ``_salt``. With
-    ``rows_per_task`` None no salting is done (salt 0 everywhere).
+    hash of the row id). Join on the keys and ``_salt``. The hot keys are
+    found inside the same plan (an aggregate of the large side's key
+    columns) and broadcast to both sides; nothing runs until the join does.
+    With ``rows_per_task`` None no salting is done (salt 0 everywhere).
     """
-    bk, sk = _keys(big_key), _keys(small_key)
-    hot = hot_keys(big, bk, rows_per_task) if rows_per_task else []
-    if not hot:
+    if not rows_per_task:
         return big.withColumn(SALT, F.lit(0)), small.withColumn(SALT, F.lit(0))
-    salts = F.create_map(*[c for k, n in hot for c in (_key_lit(k, len(bk)), F.lit(n))])
-    n_big = F.coalesce(F.try_element_at(salts, _key_expr(bk)), F.lit(1))
-    n_small = F.coalesce(F.try_element_at(salts, _key_expr(sk)), F.lit(1))
-    big_salted = big.withColumn(SALT, F.pmod(spread, n_big).cast("int"))
-    small_salted = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_small - 1)))
+    bk, sk = _keys(big_key), _keys(small_key)
+    hot = hot_key_table(big, bk, rows_per_task)
+    n = F.coalesce(F.col("_salts"), F.lit(1))
+    big_salted = _with_salts(big, bk, hot).withColumn(SALT, F.pmod(spread, n).cast("int")).drop("_salts")
+    small_salted = (_with_salts(small, sk, hot).withColumn(SALT, F.explode(F.sequence(F.lit(0), n - 1)))
+                    .drop("_salts"))
     return big_salted, small_salted
