@@ -59,7 +59,8 @@ def hierarchy_by_day(participant: DataFrame, terminal: DataFrame, day=None,
     """Partner -> outlet -> site -> terminal paths, per snapshot day.
 
     Exactly three participant levels; descriptions and terminal ids are
-    stripped; test terminals are dropped; repeated snapshot rows collapse.
+    stripped; test terminals are dropped; one row per distinct path
+    (partner, outlet, site, terminal), so repeated snapshot rows collapse.
     """
     p = _days(participant, day).select("snapshot_date", "participant_id", "parent_id", "description")
     partner = p.select(F.col("snapshot_date").alias("d"), F.col("participant_id").alias("p_id"),
@@ -78,8 +79,10 @@ def hierarchy_by_day(participant: DataFrame, terminal: DataFrame, day=None,
              .select(paths.d, "p_id", "participant_name", "o_id", "outlet_name", "s_id"))
     paths = (paths.join(term, (paths.d == term.d) & (term.t_site == paths.s_id))
              .select(paths.d.alias("snapshot_date"), F.col("p_id").alias("participant_id"), "participant_name",
-                     F.col("o_id").alias("outlet_id"), "outlet_name", "terminal_id"))
-    return paths.distinct()
+                     F.col("o_id").alias("outlet_id"), "outlet_name", "s_id", "terminal_id"))
+    # One row per distinct path: repeated snapshot rows collapse, while two
+    # sites leading to the same terminal id remain two paths.
+    return paths.distinct().drop("s_id")
 
 
 def hierarchy_flatten(participant, terminal, day, excluded=TEST_TERMINALS) -> DataFrame:
