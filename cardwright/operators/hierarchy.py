@@ -4,10 +4,11 @@ Each participant starts pointing at its parent. Every round joins the table
 to itself so that each pointer jumps to its target's pointer, doubling the
 distance covered, so a chain of length n resolves in about log2(n) rounds.
 Chains that end at a NULL parent are 'ok', chains that end at a parent absent
-from the snapshot are 'broken', and chains still unresolved once the pointer
-distance exceeds the node count loop forever: 'cycle'.
+from the snapshot are 'broken'. Every round resolves at least one node while
+any pending node can reach an end, so the walk stops at the first round that
+resolves none; the nodes still pending then lead into a loop: 'cycle'.
 
-Each round's result is checkpointed (written to the checkpoint folder) so the
+Each round's result is written as a table in the checkpoint folder, so the
 lineage stays short however deep the hierarchy is.
 """
 
@@ -18,6 +19,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwright.session import cut_lineage
+
 
 def single_parent(edges: DataFrame, id_col: str = "participant_id", parent_col: str = "parent_id") -> DataFrame:
     """One row per id; when an id has several parents the smallest non-NULL one counts."""
@@ -39,11 +42,10 @@ def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
                      .otherwise(F.lit(1)).cast("bigint").alias("dist"),
                      F.when(F.col("parent").isNull(), F.lit("ok"))
                      .when(F.col("pid").isNull(), F.lit("broken")).alias("status")))
-    state = start.checkpoint()
-    total = state.count()
-    rounds = max_rounds if max_rounds is not None else int(math.ceil(math.log2(max(total, 2)))) + 2
+    state = cut_lineage(start, "hierarchy")
+    pending = state.where(F.col("status").isNull()).count()
+    rounds = max_rounds if max_rounds is not None else int(math.ceil(math.log2(max(pending, 1) + 1))) + 2
     for _ in range(rounds):
-        pending = state.where(F.col("status").isNull()).count()
         if pending == 0:
             break
         nxt = state.select(F.col("id").alias("n_id"), F.col("anc").alias("n_anc"),
@@ -54,8 +56,15 @@ def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
                          F.when(F.col("status").isNull(), F.col("dist") + F.col("n_dist"))
                          .otherwise(F.col("dist")).alias("dist"),
                          F.when(F.col("status").isNull(), F.col("n_status"))
-                         .otherwise(F.col("status")).alias("status"))
-                 .checkpoint())
+                         .otherwise(F.col("status")).alias("status")))
+        state = cut_lineage(state, "hierarchy")
+        left = state.where(F.col("status").isNull()).count()
+        # Distances along a chain are contiguous, so while any pending node
+        # can reach an end, every round resolves at least one. A round that
+        # resolves none leaves only nodes that lead into a cycle.
+        if left == pending:
+            break
+        pending = left
     return state.select(
         F.col("id"),
         F.when(F.col("status").isNotNull(), F.col("anc")).alias("root_id"),

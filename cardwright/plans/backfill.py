@@ -5,7 +5,7 @@ the ``0.csv`` marker, which is always written after the day's other batch
 files. A resumed run starts the day after the newest finished day.
 
 Resumable exports compute every pending day in one Spark job and cut the
-lineage with a checkpoint (written to the checkpoint folder). New day
+lineage with a table written to the checkpoint folder. New day
 folders are then written together in one job and moved into place by
 renames; a day whose folder already exists is replaced by its own overwrite.
 A stop loses nothing: the next run sees which days are finished and starts
@@ -20,12 +20,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cardwright.functions.dates import as_date, date_spine, path_partition_date
 from cardwright.plans import campaign, feed
 from cardwright.sinks import fs
-from cardwright.session import work_dir
+from cardwright.session import cut_lineage, work_dir
 from cardwright.sinks.csv import stage_escaped_csv_groups, write_escaped_csv_files
 from cardwright.sinks.exports import day_folder, export_day
 
@@ -84,28 +83,19 @@ def parallel_days(spark: SparkSession) -> int:
     return max(1, min(8, spark.sparkContext.defaultParallelism))
 
 
-def stage_by_day(df: DataFrame, day_col: str, label: str) -> DataFrame:
-    """Cut the lineage by writing ``df`` as a day-partitioned table in the
-    checkpoint folder; each day's later read prunes to its own folder."""
-    path = work_dir(df.sparkSession, label)
-    df.write.partitionBy(day_col).parquet(path)
-    fields = [f for f in df.schema.fields if f.name != day_col] + [df.schema[day_col]]
-    return df.sparkSession.read.schema(StructType(fields)).parquet(path).select(*df.columns)
-
-
 def transaction_feed_batches(spark: SparkSession, txn, txn_detail, contact, participant, terminal, outlet,
                              day, base: str, width: int = BATCH_WIDTH, root: str = FEED_ROOT,
                              snapshot_day=None) -> DataFrame:
     """Write a day's feed as escaped CSV batch files; returns the records with batch_file.
 
-    The records are checkpointed once, then written; empty batches write no
+    The records are materialised once in the checkpoint folder, then written; empty batches write no
     file, ``0.csv`` is renamed into place last and the day's folder is
     replaced on a re-run. A day without records writes nothing.
     """
     structs = feed.feed_structs(txn, txn_detail, contact, participant, terminal, outlet, day,
                                 snapshot_day=snapshot_day)
     records = feed.to_feed_records(structs, keep=("transaction_id",))
-    batched = with_batch_files(records, width).checkpoint()
+    batched = cut_lineage(with_batch_files(records, width), "feed_batches")
     if not batched.isEmpty():
         _write_day_batches(batched, feed_day_folder(base, day, root))
     return batched.select(*feed.FEED_COLUMNS, "batch_file")
@@ -119,7 +109,7 @@ def feed_resumable_backfill(spark: SparkSession, txn, txn_detail, contact, parti
 
     ``listing`` lists paths (relative to ``base``) of existing output. All
     pending days are computed in one job, each day enriched from its own
-    snapshots, and checkpointed. Day folders are then written, but markers
+    snapshots, and materialised. Day folders are then written, but markers
     are put in place strictly in date order, so finished days always form an unbroken run and a stop at any
     point resumes without gaps or repeats. New day folders are written in
     one job (one file per batch, staged inside ``base``) and moved into place
@@ -133,7 +123,7 @@ def feed_resumable_backfill(spark: SparkSession, txn, txn_detail, contact, parti
     headers = feed.headers_by_day(txn, first, last)
     structs = feed.feed_structs_by_day(headers, txn_detail, contact, participant, terminal, outlet, first, last)
     records = feed.to_feed_records(structs, keep=("feed_day", "transaction_id"))
-    batched = with_batch_files(records, width, day_col="feed_day").checkpoint()
+    batched = cut_lineage(with_batch_files(records, width, day_col="feed_day"), "feed_backfill")
     days = [r["feed_day"] for r in batched.select("feed_day").distinct().orderBy("feed_day").collect()]
     if stop_after is not None:
         days = days[:stop_after]
@@ -188,14 +178,14 @@ def run_first_purchase_backfill(spark: SparkSession, txn, card, app_member, firs
 
     Days already written are skipped unless ``rerun``; each written day is
     replaced as a whole (header-only when no card wins). The rows of all days
-    are computed in one job and checkpointed; new day folders are then
+    are computed in one job and materialised; new day folders are then
     written in one job (one file per day) and moved into place by renames,
     while days whose folder already exists are replaced by their own
     overwrite. Returns the rows of every day of the range with
     ``observation_day``.
     """
     rows = campaign.first_purchase_backfill(txn, card, app_member, first, last, rules)
-    staged = rows.checkpoint()
+    staged = cut_lineage(rows, "first_purchase_backfill")
     lo, hi = as_date(first), as_date(last)
     todo = [lo + dt.timedelta(days=k) for k in range((hi - lo).days + 1)] if lo <= hi else []
     if not rerun:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwright.plans import audits, backfill, campaign, dimensions, feed, idle
-from cardwright.session import work_dir
+from cardwright.session import cut_lineage, work_dir
 from cardwright.sinks import csv as csv_sink
 from cardwright.sinks import exports
 from cardwright.sources import files as file_sources
@@ -58,7 +58,7 @@ def first_purchase_extract(spark: SparkSession, root: str, day=OBSERVATION_DAY,
     """The daily extract, written as one CSV under ``<prefix>/<day>/``; returns its rows."""
     w = _wh(spark, root)
     prefix = prefix or work_dir(spark, "first_purchase")
-    rows = campaign.first_purchase_extract(w.txn, w.card, w.app_member, day).checkpoint()
+    rows = cut_lineage(campaign.first_purchase_extract(w.txn, w.card, w.app_member, day), "first_purchase")
     exports.export_day(rows, prefix, day)
     return rows
 

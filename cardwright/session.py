@@ -7,7 +7,6 @@ Only when the session names none (a local run) is a fresh folder created.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -75,5 +74,10 @@ def local_path(uri: str) -> str:
     return uri
 
 
-def is_local(uri: str) -> bool:
-    return uri.startswith("file:") or uri.startswith("/") or "://" not in uri and os.path.isabs(uri)
+def cut_lineage(df, label: str = "stage"):
+    """Materialise ``df`` as a Parquet table under the checkpoint folder and
+    return a DataFrame reading it: one job, and the plan restarts from files
+    that survive the loss of any executor."""
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
