@@ -42,3 +42,25 @@ def test_terminal_root_partner(spark):
     got = {r.terminal_id: tuple(r)[1:] for r in dimensions.terminal_root_partner(p, t, D).collect()}
     assert got == {"T1": (3, 1, 2, "ok", "Top"), "T2": (5, None, None, "cycle", None),
                    "T3": (9, None, None, "missing", None)}
+
+
+def test_random_hierarchies_match_walk(spark):
+    import random
+
+    from cardwright.operators.hierarchy import resolve_roots
+    rng = random.Random(11)
+    for n in (40, 150):
+        parents = {}
+        for i in range(1, n + 1):
+            r = rng.random()
+            if r < 0.03:
+                parents[i] = None
+            elif r < 0.06:
+                parents[i] = 10_000 + i          # parent absent from the snapshot
+            elif r < 0.25:
+                parents[i] = rng.randint(1, n)   # may close a cycle
+            else:
+                parents[i] = i + 1 if i < n else None
+        df = spark.createDataFrame(list(parents.items()), "id bigint, parent bigint")
+        got = {r.id: (r.root_id, r.depth, r.status) for r in resolve_roots(df).collect()}
+        assert got == walk(parents)
