@@ -19,6 +19,7 @@ never gathers its rows into one task.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,6 +29,8 @@ from cardwright.functions.dates import as_date, date_spine, day_diff
 from cardwright.functions.numbers import card_key, strict_card_key
 from cardwright.functions.text import scrub_commas, strip
 from cardwright.operators.skew import DEFAULT_ROWS_PER_TASK, SALT, salt_sides
+from cardwright.session import cut_lineage
+from cardwright.sinks.exports import day_folder, export_day, write_parquet
 
 # Issuing transaction type codes, after stripping.
 ISSUING_CODES = ("0", "4")
@@ -199,11 +202,7 @@ def comma_audit(txn, card, app_member, day, rules: CampaignRules = DEFAULT_RULES
 
     Values are shown after the mobile fallback and before stripping.
     """
-    rows = first_purchase_rows(txn, card, app_member, day, rules).select(
-        "card_no", F.col("raw_mobile").alias("mobile"), F.col("raw_name").alias("name"),
-        F.date_format("partition_dt", "yyyy-MM-dd").alias("partition_dt"))
-    long = rows.unpivot("card_no", ["mobile", "name", "partition_dt"], "column_name", "value")
-    return long.where(F.col("value").contains(","))
+    return comma_values(first_purchase_rows(txn, card, app_member, day, rules))
 
 
 def backfill_winners(txn, card, app_member, first_day, last_day,
@@ -264,3 +263,32 @@ def campaign_reach_approx(txn, card, app_member, day, rules: CampaignRules = DEF
     """Approximate distinct cards with a qualifying purchase, per landing day."""
     q = qualifying_combinations(txn, card, app_member, day, rules)
     return q.groupBy("partition_dt").agg(F.approx_count_distinct("card_no", rsd).alias("cards"))
+
+
+def comma_values(rows: DataFrame) -> DataFrame:
+    """String values of wide extract rows that hold a comma (after the mobile
+    fallback, before scrubbing and stripping), one row per card and column."""
+    raw = rows.select("card_no", F.col("raw_mobile").alias("mobile"), F.col("raw_name").alias("name"),
+                      F.date_format("partition_dt", "yyyy-MM-dd").alias("partition_dt"))
+    long = raw.unpivot("card_no", ["mobile", "name", "partition_dt"], "column_name", "value")
+    return long.where(F.col("value").contains(","))
+
+
+def run_daily_extract(txn, card, app_member, day, prefix: str, audit_prefix: str | None = None,
+                      rules: CampaignRules = DEFAULT_RULES) -> DataFrame:
+    """Deliver the day's extract as one CSV under ``<prefix>/<day>/`` (replacing
+    that day's output; header-only when no card wins) and report the string
+    values that held commas before they were deleted, as a table under
+    ``<audit_prefix>/<day>/`` (default ``<prefix>/_comma_audit``) and a log
+    line. Returns the delivered rows.
+    """
+    wide = cut_lineage(first_purchase_rows(txn, card, app_member, day, rules), "first_purchase")
+    audit = comma_values(wide)
+    write_parquet(audit, day_folder(audit_prefix or f"{prefix.rstrip('/')}/_comma_audit", day))
+    found = audit.count()
+    if found:
+        logging.getLogger(__name__).warning("%d string values with commas in the %s extract were scrubbed",
+                                            found, as_date(day).isoformat())
+    rows = wide.select(*_delivery_columns(wide, partition_as_text=True))
+    export_day(rows, prefix, day)
+    return rows

@@ -55,12 +55,11 @@ def first_qualifying_per_card(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_purchase_extract(spark: SparkSession, root: str, day=OBSERVATION_DAY, prefix: str | None = None) -> DataFrame:
-    """The daily extract, written as one CSV under ``<prefix>/<day>/``; returns its rows."""
+    """The daily extract, written as one CSV under ``<prefix>/<day>/`` with its
+    comma report beside it; returns the delivered rows."""
     w = _wh(spark, root)
     prefix = prefix or work_dir(spark, "first_purchase")
-    rows = cut_lineage(campaign.first_purchase_extract(w.txn, w.card, w.app_member, day), "first_purchase")
-    exports.export_day(rows, prefix, day)
-    return rows
+    return campaign.run_daily_extract(w.txn, w.card, w.app_member, day, prefix)
 
 
 def comma_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -128,3 +128,19 @@ def test_salting_hot_cards_keeps_results(spark, sf001):
         a = sorted(map(tuple, fn(w.txn, w.card, w.app_member, "2024-09-30", plain).collect()))
         b = sorted(map(tuple, fn(w.txn, w.card, w.app_member, "2024-09-30", salted).collect()))
         assert a == b
+
+
+def test_daily_extract_writes_csv_and_comma_report(spark, scratch):
+    import glob
+    import os
+    c, a = _members(spark)
+    rows = campaign.run_daily_extract(txn(spark, [txn_row(1)]), c, a, D, scratch)
+    (csv_file,) = glob.glob(os.path.join(scratch, D.isoformat(), "*.csv"))
+    lines = open(csv_file).read().splitlines()
+    assert lines[0] == ",".join(campaign.EXTRACT_COLUMNS) and len(lines) == 2 and "Ann Lee" in lines[1]
+    audit = spark.read.parquet(os.path.join(scratch, "_comma_audit", D.isoformat())).collect()
+    assert [(r.column_name, r.value) for r in audit] == [("name", "Ann, Lee\t")]
+    assert [r.transaction_id for r in rows.collect()] == [1]
+    empty = campaign.run_daily_extract(txn(spark, [txn_row(1, amount=1.0)]), c, a, D, scratch)
+    (csv_file,) = glob.glob(os.path.join(scratch, D.isoformat(), "*.csv"))
+    assert empty.count() == 0 and open(csv_file).read() == ",".join(campaign.EXTRACT_COLUMNS) + "\n"
