@@ -62,7 +62,7 @@ def is_issuing(type_code, codes=ISSUING_CODES) -> Column:
     return strip(code).isin(*codes)
 
 
-def _campaign_txn(txn: DataFrame, last_day, rules: CampaignRules) -> DataFrame:
+def campaign_txn(txn: DataFrame, last_day, rules: CampaignRules) -> DataFrame:
     """Campaign purchases landed in [history start, last_day], keyed by card.
 
     The filters reach the Parquet scan; the strict card-key parse runs only
@@ -110,7 +110,7 @@ def qualifying_combinations(txn: DataFrame, card: DataFrame, app_member: DataFra
     ``rules.hot_card_rows`` (a shared counter card) are salted so that their
     rows spread over several tasks.
     """
-    t = _campaign_txn(txn, last_day, rules)
+    t = campaign_txn(txn, last_day, rules)
     members = campaign_members(card, app_member, rules)
     if txn.isStreaming:
         t, members = t.withColumn(SALT, F.lit(0)), members.withColumn(SALT, F.lit(0))
@@ -137,7 +137,7 @@ def qualifying_transactions(txn, card, app_member, day, rules: CampaignRules = D
         "assign_date", "createddateutc", "app_day_diff", "reg_day_diff")
 
 
-def _with_contact_text(combos: DataFrame) -> DataFrame:
+def with_contact_text(combos: DataFrame) -> DataFrame:
     """Mobile falls back to the original mobile ('' counts as present); the
     delivered text has commas deleted and its ends stripped."""
     raw_mobile = F.coalesce(F.col("mobile"), F.col("mobile_original"))
@@ -156,19 +156,19 @@ _WINNER_FIELDS = ("transaction_id", "createddateutc", "assign_date", "partition_
                   "raw_name")
 
 
-def _winner_struct() -> Column:
+def winner_struct() -> Column:
     return F.struct(*[F.col(c) for c in _WINNER_FIELDS])
 
 
-def _unpack_winner(df: DataFrame, name: str = "w", keep=()) -> DataFrame:
+def unpack_winner(df: DataFrame, name: str = "w", keep=()) -> DataFrame:
     return df.select(*keep, "card_no", *[F.col(f"{name}.{c}").alias(c) for c in _WINNER_FIELDS])
 
 
 def first_qualifying(txn, card, app_member, day, rules: CampaignRules = DEFAULT_RULES) -> DataFrame:
     """Each card's winning combination over all history up to ``day`` (wide form)."""
-    combos = _with_contact_text(qualifying_combinations(txn, card, app_member, day, rules))
-    best = combos.groupBy("card_no").agg(F.min(_winner_struct()).alias("w"))
-    return _unpack_winner(best)
+    combos = with_contact_text(qualifying_combinations(txn, card, app_member, day, rules))
+    best = combos.groupBy("card_no").agg(F.min(winner_struct()).alias("w"))
+    return unpack_winner(best)
 
 
 def _delivery_columns(df: DataFrame, partition_as_text: bool) -> list:
@@ -217,15 +217,15 @@ def backfill_winners(txn, card, app_member, first_day, last_day,
     """
     lo, hi = as_date(first_day), as_date(last_day)
     if lo > hi:
-        combos = _with_contact_text(qualifying_combinations(txn, card, app_member, hi, rules)).limit(0)
+        combos = with_contact_text(qualifying_combinations(txn, card, app_member, hi, rules)).limit(0)
     else:
-        combos = _with_contact_text(qualifying_combinations(txn, card, app_member, hi, rules))
-    per_day = combos.groupBy("card_no", "partition_dt").agg(F.min(_winner_struct()).alias("w"))
+        combos = with_contact_text(qualifying_combinations(txn, card, app_member, hi, rules))
+    per_day = combos.groupBy("card_no", "partition_dt").agg(F.min(winner_struct()).alias("w"))
     earlier = Window.partitionBy("card_no").orderBy("partition_dt").rowsBetween(Window.unboundedPreceding, -1)
     ranked = per_day.select("card_no", "partition_dt", "w", F.min("w").over(earlier).alias("prev"))
     changed = ranked.where((F.col("prev").isNull() | (F.col("w") < F.col("prev")))
                            & F.col("partition_dt").between(F.lit(lo), F.lit(hi)))
-    return _unpack_winner(changed.select(F.col("partition_dt").alias("observation_day"), "card_no", "w"),
+    return unpack_winner(changed.select(F.col("partition_dt").alias("observation_day"), "card_no", "w"),
                           keep=("observation_day",))
 
 

@@ -42,16 +42,16 @@ def first_purchase_updates(txn_stream: DataFrame, card: DataFrame, app_member: D
     The running minimum per card lives in the state store; each micro-batch
     emits only the cards whose best combination improved.
     """
-    combos = campaign._with_contact_text(
+    combos = campaign.with_contact_text(
         campaign.qualifying_combinations(txn_stream, card, app_member, None, rules))
-    return combos.groupBy("card_no").agg(F.min(campaign._winner_struct()).alias("w"))
+    return combos.groupBy("card_no").agg(F.min(campaign.winner_struct()).alias("w"))
 
 
 def final_first_purchases(spark: SparkSession, out_path: str) -> DataFrame:
     """The stream's result so far: each card's best combination over all updates."""
     updates = spark.read.parquet(out_path)
     best = updates.groupBy("card_no").agg(F.min("w").alias("w"))
-    w = campaign._unpack_winner(best)
+    w = campaign.unpack_winner(best)
     return w.select("card_no", "transaction_id", "total_txn_value", "transaction_date",
                     F.col("assign_date").alias("registration_date"), F.col("app_day_diff").alias("day_diff"),
                     F.col("clean_mobile").alias("mobile"), F.col("clean_name").alias("name"), "partition_dt")

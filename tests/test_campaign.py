@@ -122,7 +122,7 @@ def test_salting_hot_cards_keeps_results(spark, sf001):
     plain = campaign.CampaignRules(hot_card_rows=None)
     salted = campaign.CampaignRules(hot_card_rows=5)
     from cardwright.operators.skew import hot_keys
-    t = campaign._campaign_txn(w.txn, "2024-09-30", salted)
+    t = campaign.campaign_txn(w.txn, "2024-09-30", salted)
     assert hot_keys(t, "card_key", 5), "the test needs at least one hot card"
     for fn in (campaign.qualifying_transactions, campaign.first_purchase_extract):
         a = sorted(map(tuple, fn(w.txn, w.card, w.app_member, "2024-09-30", plain).collect()))
