@@ -215,3 +215,9 @@ def run_first_purchase_backfill(spark: SparkSession, txn, card, app_member, firs
     with ThreadPoolExecutor(parallel_days(spark)) as pool:
         list(pool.map(rewrite, again))
     return staged.select(*rows.columns)
+
+
+def object_dates(listing: DataFrame) -> DataFrame:
+    """Each listed object with the date named by its year=/month=/day= folders
+    (NULL when a segment is missing or the date is impossible)."""
+    return listing.select("path", path_partition_date(F.col("path")).alias("day"))

@@ -330,3 +330,12 @@ def partner_daily_issuance(txn, txn_detail, contact, participant, terminal, outl
         F.sum("amount").alias("amount"),
         F.sum("points.standard").alias("standard_points"),
         F.sum("points.bonus").alias("bonus_points"))
+
+
+def header_detail_join(txn, txn_detail, day) -> DataFrame:
+    """The day's distinct issuing headers with their raw lines attached: one
+    row per line (repeats kept), and one row with NULL line columns for a
+    header without lines. Lines are pruned to the day's ids before the join."""
+    headers = issuing_headers(txn, day)
+    lines = _lines_of(txn_detail, headers, prune_by_id_range=True)
+    return headers.join(lines, "transaction_id", "left")

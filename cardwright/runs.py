@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwright.functions.text import strip_all_strings as strip_all
 from cardwright.plans import audits, backfill, campaign, dimensions, feed, idle
 from cardwright.session import cut_lineage, work_dir
 from cardwright.sinks import csv as csv_sink
@@ -371,3 +372,26 @@ def contact_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def card_reissue_history(spark: SparkSession, root: str) -> DataFrame:
     return audits.card_reissue_history(_wh(spark, root).card)
+
+
+# ---- single operators over the tables ---------------------------------------------
+
+def header_detail_join(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return feed.header_detail_join(w.txn, w.txn_detail, OBSERVATION_DAY)
+
+
+def strip_all_strings(spark: SparkSession, root: str) -> DataFrame:
+    """The day's transactions with every text column stripped of edge whitespace."""
+    return strip_all(_day_txn(_wh(spark, root)))
+
+
+def partition_path_date(spark: SparkSession, root: str) -> DataFrame:
+    return backfill.object_dates(_wh(spark, root).feed_objects.select("path"))
+
+
+def date_spine(spark: SparkSession, root: str) -> DataFrame:
+    """Every calendar day from the first to the last landing day of the transactions."""
+    bounds = _wh(spark, root).txn.agg(F.min("partition_dt").alias("lo"), F.max("partition_dt").alias("hi"))
+    return bounds.select(F.explode(F.when(F.col("lo") <= F.col("hi"), F.sequence("lo", "hi"))
+                                   .otherwise(F.array())).alias("day"))
