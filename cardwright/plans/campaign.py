@@ -11,9 +11,11 @@ extract reports the winners that landed on the observation day.
 Plan shape: the transaction scan is filtered and pruned at the Parquet
 reader, joined once to the pre-joined app and card rows on the integer card
 key with both day bands as the join residual (hot cards salted), and
-winners are picked with a hash aggregate of ``min(struct(...))``. Its partial
-(map-side) aggregation means a hot card, such as a shared counter card,
-never gathers its rows into one task.
+winners are picked with an aggregate of ``min(struct(...))``. The struct
+holds text, so Spark runs it as a sort-based aggregate; its partial
+(map-side) step still reduces each task's rows to one per card before the
+shuffle, so a hot card, such as a shared counter card, never gathers its
+rows into one task.
 """
 
 from __future__ import annotations
