@@ -46,7 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set, as in a local run, a new folder is made and registered.
+    neither is set, a local-mode session gets a new temporary folder; any
+    other master must name shared storage, since executors on other machines
+    cannot see a folder local to this one.
     """
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
@@ -54,6 +56,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage (for example HDFS or an "
+                             "object store) that every executor can reach")
         configured = tempfile.mkdtemp(prefix="cardwright-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return jsc.sc().getCheckpointDir().get()
