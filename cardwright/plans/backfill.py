@@ -27,6 +27,7 @@ from cardwright.sinks import fs
 from cardwright.session import cut_lineage, work_dir
 from cardwright.sinks.csv import stage_escaped_csv_groups, write_escaped_csv_files
 from cardwright.sinks.exports import day_folder, export_day
+from cardwright.sources.files import parse_export_files, select_files
 
 FEED_ROOT = "txn_feed/type=issue/"
 MARKER = "0.csv"
@@ -221,3 +222,69 @@ def object_dates(listing: DataFrame) -> DataFrame:
     """Each listed object with the date named by its year=/month=/day= folders
     (NULL when a segment is missing or the date is impossible)."""
     return listing.select("path", path_partition_date(F.col("path")).alias("day"))
+
+
+def delivered_feed_records(spark: SparkSession, base: str, root: str = FEED_ROOT) -> DataFrame:
+    """One row per record of the feed files under ``base``: its landing day
+    (from the folder names), batch file name and transaction id (from the
+    gateway JSON). Files outside ``root`` (such as staging folders) are not read.
+    """
+    files = select_files(spark, base, (".csv",), prefix=root)
+    parsed = parse_export_files(files, "plain", ["gateway"])
+    return parsed.select(
+        path_partition_date(F.col("source_path")).alias("day"),
+        F.regexp_extract("source_path", r"([^/]+)$", 1).alias("batch_file"),
+        F.get_json_object("gateway", "$.transactionId").try_cast("bigint").alias("transaction_id"),
+    ).where(F.col("day").isNotNull())
+
+
+def feed_batch_audit(spark: SparkSession, txn, base: str, first, last, width: int = BATCH_WIDTH,
+                     root: str = FEED_ROOT, marker: str = MARKER) -> DataFrame:
+    """The written feed batch files of each day in [first, last], checked
+    against that day's issuing headers.
+
+    One row per (day, batch file) with the file's record count and id range,
+    and the day's totals: expected records (distinct issuing header rows),
+    delivered records, ``missing`` (expected but not delivered), ``surplus``
+    (delivered more often than expected, or not expected at all),
+    ``misplaced`` (in another batch file than its id calls for) and whether
+    the completion marker is present. ``complete`` holds when the marker is
+    there and nothing is missing, surplus or misplaced. A day with headers
+    but no files has one row with a NULL batch file.
+
+    Records are compared per (day, id) with their multiplicities in one
+    shuffle join, so a day holding most of the rows is spread over tasks.
+    """
+    lo, hi = as_date(first), as_date(last)
+    delivered = delivered_feed_records(spark, base, root).where(F.col("day").between(F.lit(lo), F.lit(hi)))
+    header_ids = feed.headers_by_day(txn, lo, hi).select(F.col("feed_day").alias("day"), "transaction_id")
+    expected = (with_batch_files(header_ids, width, day_col="day")
+                .groupBy("day", "transaction_id")
+                .agg(F.count(F.lit(1)).alias("e"), F.first("batch_file").alias("expected_file")))
+    got = delivered.groupBy("day", "transaction_id", "batch_file").agg(F.count(F.lit(1)).alias("n"))
+    j = got.join(expected, ["day", "transaction_id"], "full")
+    per_id = j.groupBy("day", "transaction_id").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("delivered"),
+        F.coalesce(F.max("e"), F.lit(0)).alias("expected"),
+        F.coalesce(F.sum(F.when(F.col("batch_file") != F.col("expected_file"), F.col("n"))), F.lit(0))
+        .alias("misplaced"))
+    per_day = per_id.groupBy("day").agg(
+        F.sum("expected").cast("bigint").alias("day_expected"),
+        F.sum("delivered").cast("bigint").alias("day_delivered"),
+        F.sum(F.greatest(F.col("expected") - F.col("delivered"), F.lit(0))).cast("bigint").alias("missing"),
+        F.sum(F.greatest(F.col("delivered") - F.col("expected"), F.lit(0))).cast("bigint").alias("surplus"),
+        F.sum("misplaced").cast("bigint").alias("misplaced"))
+    per_file = delivered.groupBy("day", "batch_file").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("transaction_id").alias("min_id"),
+        F.max("transaction_id").alias("max_id"))
+    markers = per_file.where(F.col("batch_file") == F.lit(marker)).select("day", F.lit(True).alias("has_marker"))
+    out = per_day.join(per_file, "day", "left").join(markers, "day", "left")
+    has_marker = F.coalesce(F.col("has_marker"), F.lit(False))
+    return out.select(
+        "day", "batch_file",
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"), "min_id", "max_id",
+        "day_expected", "day_delivered", "missing", "surplus", "misplaced",
+        has_marker.alias("has_marker"),
+        (has_marker & (F.col("missing") == 0) & (F.col("surplus") == 0) & (F.col("misplaced") == 0))
+        .alias("complete"))

@@ -196,6 +196,18 @@ def feed_resumable_backfill(spark: SparkSession, root: str, base: str | None = N
     return backfill.feed_resumable_backfill(spark, *_feed_tables(w), listing, base, BUSINESS_LAST_DAY)
 
 
+def feed_batch_audit(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Export the pending feed days (after the newest finished day of the
+    recorded listing) and audit the written batch files of those days
+    against their issuing headers."""
+    w = _wh(spark, root)
+    base = base or work_dir(spark, "feed")
+    listing = w.feed_objects.select("path")
+    first = backfill.latest_complete_partition(listing).first()["latest_day"] + dt.timedelta(days=1)
+    backfill.feed_resumable_backfill(spark, *_feed_tables(w), listing, base, BUSINESS_LAST_DAY)
+    return backfill.feed_batch_audit(spark, w.txn, base, first, BUSINESS_LAST_DAY)
+
+
 def transaction_feed_stream(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     base = work_dir(spark, "feed_stream")

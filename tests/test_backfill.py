@@ -66,3 +66,53 @@ def test_first_purchase_backfill_resumes(spark, sf001, scratch):
     assert len(files) == 6
     lines = sum(len(open(f).read().splitlines()) - 1 for f in files)
     assert lines == rows.count()
+
+
+def _feed_tables(spark, days):
+    from tests.tables import (CONTACT_SCHEMA, DETAIL_SCHEMA, OUTLET_SCHEMA, PARTICIPANT_SCHEMA, TERMINAL_SCHEMA)
+    participant = spark.createDataFrame([(1, None, "Partner", d) for d in days] + [(10, 1, "Outlet", d) for d in days]
+                                        + [(100, 10, "Site", d) for d in days], PARTICIPANT_SCHEMA)
+    terminal = spark.createDataFrame([(100, "T1", d) for d in days], TERMINAL_SCHEMA)
+    outlet = spark.createDataFrame([(10, 3.0, 101.0, d) for d in days], OUTLET_SCHEMA)
+    contact = spark.createDataFrame([("1001", "a@x", None, d) for d in days], CONTACT_SCHEMA)
+    detail = spark.createDataFrame([(3, "300001", "12", 1.0, "5.0", "5", None)], DETAIL_SCHEMA)
+    return detail, contact, participant, terminal, outlet
+
+
+def test_feed_batch_audit_finds_missing_repeated_and_misplaced_records(spark, scratch):
+    import shutil
+    from tests.tables import D, txn, txn_row
+
+    d1, d2 = D - dt.timedelta(days=1), D - dt.timedelta(days=2)
+    # Day D: ids 1..25 (id 5 twice with different amounts, so two records), one non-issuing row.
+    rows = [txn_row(i, day=D) for i in range(1, 26)] + [txn_row(5, day=D, amount=70.0), txn_row(40, day=D, code="1")]
+    rows += [txn_row(i, day=d1) for i in range(101, 111)]       # written and left intact
+    rows += [txn_row(i, day=d2) for i in range(201, 204)]       # never written
+    t = txn(spark, rows)
+    tables = _feed_tables(spark, [D, d1, d2])
+    for day in (D, d1):
+        backfill.transaction_feed_batches(spark, t, *tables, day, scratch, width=4)
+
+    clean = backfill.feed_batch_audit(spark, t, scratch, d2, D, width=4).collect()
+    by_day = {}
+    for r in clean:
+        by_day.setdefault(r.day, []).append(r)
+    assert all(r.complete for d in (D, d1) for r in by_day[d])
+    assert sum(r.records for r in by_day[D]) == 26 and by_day[D][0].day_expected == 26
+    assert len(by_day[D]) == 7 and {r.batch_file for r in by_day[D]} == {f"{i}.csv" for i in range(7)}
+    assert [(r.batch_file, r.records, r.missing, r.complete) for r in by_day[d2]] == [(None, 0, 3, False)]
+
+    folder = backfill.feed_day_folder(scratch, D)
+    removed = folder + "/3.csv"
+    copied = folder + "/1.csv"
+    removed_n = next(r.records for r in by_day[D] if r.batch_file == "3.csv")
+    copied_n = next(r.records for r in by_day[D] if r.batch_file == "1.csv")
+    os.remove(removed)
+    shutil.copy(copied, folder + "/9.csv")
+
+    damaged = {(r.day, r.batch_file): r for r in backfill.feed_batch_audit(spark, t, scratch, d2, D, width=4).collect()}
+    r = damaged[(D, "0.csv")]
+    assert (r.missing, r.surplus, r.misplaced, r.has_marker, r.complete) == (removed_n, copied_n, copied_n, True, False)
+    assert r.day_delivered == 26 - removed_n + copied_n
+    assert (D, "3.csv") not in damaged and damaged[(D, "9.csv")].records == copied_n
+    assert damaged[(d1, "0.csv")].complete
