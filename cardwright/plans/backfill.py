@@ -18,7 +18,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwright.functions.dates import as_date, date_spine, path_partition_date
@@ -253,7 +253,9 @@ def feed_batch_audit(spark: SparkSession, txn, base: str, first, last, width: in
     but no files has one row with a NULL batch file.
 
     Records are compared per (day, id) with their multiplicities in one
-    shuffle join, so a day holding most of the rows is spread over tasks.
+    shuffle join, so a day holding most of the rows is spread over tasks;
+    the files are parsed once, and the per-file figures come from the same
+    per-(day, id, file) aggregate.
     """
     lo, hi = as_date(first), as_date(last)
     delivered = delivered_feed_records(spark, base, root).where(F.col("day").between(F.lit(lo), F.lit(hi)))
@@ -274,12 +276,14 @@ def feed_batch_audit(spark: SparkSession, txn, base: str, first, last, width: in
         F.sum(F.greatest(F.col("expected") - F.col("delivered"), F.lit(0))).cast("bigint").alias("missing"),
         F.sum(F.greatest(F.col("delivered") - F.col("expected"), F.lit(0))).cast("bigint").alias("surplus"),
         F.sum("misplaced").cast("bigint").alias("misplaced"))
-    per_file = delivered.groupBy("day", "batch_file").agg(
-        F.count(F.lit(1)).alias("records"),
+    per_file = got.groupBy("day", "batch_file").agg(
+        F.sum("n").alias("records"),
         F.min("transaction_id").alias("min_id"),
         F.max("transaction_id").alias("max_id"))
-    markers = per_file.where(F.col("batch_file") == F.lit(marker)).select("day", F.lit(True).alias("has_marker"))
-    out = per_day.join(per_file, "day", "left").join(markers, "day", "left")
+    # A window over the (few) file rows of a day, so the per-file plan is reused as it is.
+    per_file = per_file.withColumn("has_marker", F.max(F.col("batch_file") == F.lit(marker))
+                                   .over(Window.partitionBy("day")))
+    out = per_day.join(per_file, "day", "left")
     has_marker = F.coalesce(F.col("has_marker"), F.lit(False))
     return out.select(
         "day", "batch_file",
