@@ -199,6 +199,38 @@ def first_purchase_extract(txn, card, app_member, day, rules: CampaignRules = DE
         *_delivery_columns(None, partition_as_text=True))
 
 
+def campaign_funnel(txn, card, app_member, day, rules: CampaignRules = DEFAULT_RULES) -> DataFrame:
+    """Registered cards per first registration day, and how many of them
+    reached each campaign stage up to ``day``: an app install on or after
+    the campaign start (``installed``), a campaign-sized issuing purchase
+    (``purchased``) and a qualifying combination (``qualified``).
+
+    Cards are integer card keys; a key registered more than once counts on
+    its earliest registration day (NULL when it has none). Each stage gives
+    a set of keys; the sets are stacked with one flag each and reduced per
+    key in one aggregate (its map-side step absorbs a hot counter card), so
+    no stage is joined to another.
+    """
+    zero, one, no_day = F.lit(0), F.lit(1), F.lit(None).cast("date")
+
+    def stage(keys: DataFrame, key: str, flag: str, reg_day=no_day) -> DataFrame:
+        flags = [(one if f == flag else zero).alias(f) for f in ("r", "i", "p", "q")]
+        return keys.select(F.col(key).alias("k"), reg_day.alias("reg_day"), *flags)
+
+    registered = stage(card.select(card_key("card_no").alias("k"), "assign_date"), "k", "r", F.col("assign_date"))
+    installed = stage(app_member.where(F.col("createddateutc") >= F.lit(rules.campaign_start)), "blcard", "i")
+    purchased = stage(campaign_txn(txn, day, rules), "card_key", "p")
+    qualified = stage(qualifying_combinations(txn, card, app_member, day, rules), "card_no", "q")
+    per_card = (registered.unionByName(installed).unionByName(purchased).unionByName(qualified)
+                .where(F.col("k").isNotNull())
+                .groupBy("k").agg(F.min("reg_day").alias("reg_day"), *[F.max(f).alias(f) for f in ("r", "i", "p", "q")]))
+    return per_card.where(F.col("r") == 1).groupBy(F.col("reg_day").alias("registration_day")).agg(
+        F.count(F.lit(1)).alias("registered"),
+        F.sum("i").cast("bigint").alias("installed"),
+        F.sum("p").cast("bigint").alias("purchased"),
+        F.sum("q").cast("bigint").alias("qualified"))
+
+
 def comma_audit(txn, card, app_member, day, rules: CampaignRules = DEFAULT_RULES) -> DataFrame:
     """String values of the day's extract rows that hold a comma, before scrubbing.
 

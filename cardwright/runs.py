@@ -63,6 +63,11 @@ def first_purchase_extract(spark: SparkSession, root: str, day=OBSERVATION_DAY,
     return campaign.run_daily_extract(w.txn, w.card, w.app_member, day, prefix)
 
 
+def campaign_funnel(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return campaign.campaign_funnel(w.txn, w.card, w.app_member, OBSERVATION_DAY)
+
+
 def comma_audit(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return campaign.comma_audit(w.txn, w.card, w.app_member, OBSERVATION_DAY)

@@ -144,3 +144,21 @@ def test_daily_extract_writes_csv_and_comma_report(spark, scratch):
     empty = campaign.run_daily_extract(txn(spark, [txn_row(1, amount=1.0)]), c, a, D, scratch)
     (csv_file,) = glob.glob(os.path.join(scratch, D.isoformat(), "*.csv"))
     assert empty.count() == 0 and open(csv_file).read() == ",".join(campaign.EXTRACT_COLUMNS) + "\n"
+
+
+def test_funnel_counts_each_card_once_at_its_first_registration(spark):
+    early = REG - dt.timedelta(days=3)
+    c = cards(spark, [
+        ("1001", REG, "555", None, "Ann", None),      # installs and wins
+        (" 1001", early, "555", None, "Ann", None),   # same key registered again, earlier
+        ("1002", REG, None, None, "Bo", None),        # installs before the campaign, buys
+        ("1003", REG, None, None, "Cy", None),        # non-issuing purchase only
+        ("1004", None, None, None, "Di", None),       # no registration day
+        ("x-9", REG, None, None, "Ed", None),         # not a card number
+    ])
+    a = apps(spark, [(1001, ts(REG, 9)), (1002, ts(dt.date(2024, 7, 1))), (1005, ts(REG))])
+    t = txn(spark, [txn_row(1, card="1001"), txn_row(2, card="1002"), txn_row(3, card="1003", code="1"),
+                    txn_row(4, card="1005")])
+    got = {r.registration_day: (r.registered, r.installed, r.purchased, r.qualified)
+           for r in campaign.campaign_funnel(t, c, a, D).collect()}
+    assert got == {early: (1, 1, 1, 1), REG: (2, 0, 1, 0), None: (1, 0, 0, 0)}

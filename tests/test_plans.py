@@ -24,7 +24,8 @@ def full_metadata(spark):
 
 @pytest.mark.parametrize("name", ["qualifying_transactions", "first_qualifying_per_card", "transaction_feed",
                                   "feed_daily_reconciliation", "enriched_lines", "transaction_locations",
-                                  "idle_runs", "duplicate_transaction_ids", "daily_active_cards_approx"])
+                                  "idle_runs", "duplicate_transaction_ids", "daily_active_cards_approx",
+                                  "campaign_funnel"])
 def test_jvm_only_equi_joins(spark, sf001, name):
     plan = _plan(getattr(runs, name)(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES), plan
@@ -36,6 +37,7 @@ def test_jvm_only_equi_joins(spark, sf001, name):
     ("transaction_feed", "EqualTo(partition_dt,2024-08-10)"),
     ("enriched_lines", "GreaterThanOrEqual(transaction_id,"),
     ("snapshot_scan", "EqualTo(snapshot_date,2024-08-10)"),
+    ("campaign_funnel", "GreaterThanOrEqual(total_txn_value,30.0)"),
 ])
 def test_filters_reach_the_scan(spark, sf001, name, pushed):
     plan = _plan(getattr(runs, name)(spark, sf001))
