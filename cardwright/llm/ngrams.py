@@ -27,6 +27,8 @@ from cardwright.session import cut_lineage
 
 SKETCH_BITS = 21
 GROUP_ROWS = 256
+# So many of their rarest n-grams must two similar sets share (fewer if they are tiny).
+SHARED = 4
 # Ids of documents whose text is read again are broadcast up to this many (16 bytes each).
 BROADCAST_IDS = 1_000_000
 
@@ -65,8 +67,8 @@ def rarity(docs: DataFrame, size: int, text: str = "text") -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, size: int, percent: int, levels, text: str, key: str) -> DataFrame:
-    """key, n_shingles, class, least hash and the rarest n-grams: a set that
-    overlaps enough shares at least one of them."""
+    """key, n, class, least hash and the rarest n-grams: of those, a set that
+    overlaps enough shares at least SHARED, or as many as its overlap has."""
     shift = np.uint64(64 - SKETCH_BITS)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +79,8 @@ def _signatures(docs: DataFrame, size: int, percent: int, levels, text: str, key
                 n.append(len(codes))
                 kinds.append(_class_of(codes))
                 least.append(int(codes[:1].astype(np.int64)[0]) if len(codes) else 0)
-                most = len(codes) - -(-percent * len(codes) // 100) + 1 if len(codes) else 0
+                overlap = -(-percent * len(codes) // 100)
+                most = len(codes) - overlap + min(SHARED, overlap)
                 order = np.argsort(level[(codes >> shift).astype(np.int64)], kind="stable")[:most]
                 rare.append(codes[order].astype(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -159,25 +162,33 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, text: s
     classes = cut_lineage(signed.where("n > 0").groupBy("class").agg(
         F.min("key").alias("key"), F.first("n").alias("n"), F.first("least").alias("least"), F.first("rare").alias("rare")), "ngrams")
 
-    # Rare n-grams that more than one class has: everything else has no partner.
-    held = classes.where("key is not null").select("class", "key", "n", "least", F.explode("rare").alias("gram"))
-    shared = held.select("gram").groupBy("gram").count().where("count > 1").select("gram")
+    # Rare n-grams that more than one class has; a class needs enough of them to have a partner.
+    need = F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100)).cast("int").alias("need")
+    held = classes.where("key is not null").select("class", F.explode("rare").alias("gram"))
+    shared = held.groupBy("gram").agg(F.count("*").alias("users")).where("users > 1").select("gram")
     cells = cut_lineage(held.join(shared, "gram", "left_semi"), "ngrams")
-    members = cells.select("class", "key", "n", "least").distinct()
+    members = (cells.groupBy("class").count().join(classes.select("class", "key", "n", "least", need), "class")
+               .where("count >= need").drop("count"))
+    members = cut_lineage(members, "ngrams")
     crowd = members.groupBy("least").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
-    members = cut_lineage(members.join(crowd, "least").withColumn("group", F.xxhash64("least", F.pmod("class", "parts"))), "ngrams")
+    members = cut_lineage(members.join(crowd, "least").withColumn("group", F.xxhash64("least", F.pmod("class", "parts"))).drop("parts"), "ngrams")
 
-    # The matrix: one cell per n-gram and group, and which groups it brings together.
-    ranges = members.groupBy("group").agg(F.min("n").alias("small"), F.max("n").alias("large"), F.count("*").alias("rows"))
-    matrix = cells.select("class", "gram").join(members.select("class", "group"), "class").select("gram", "group").distinct().join(ranges, "group")
+    # The matrix: one cell per n-gram and group, and the groups it brings together.
+    ranges = members.groupBy("group").agg(F.min("n").alias("small"), F.max("n").alias("large"), F.min("need").alias("need"))
+    matrix = (cells.join(members.select("class", "group"), "class").groupBy("gram", "group").agg(F.count("*").alias("users"))
+              .join(ranges, "group"))
+    matrix = cut_lineage(matrix, "ngrams")
     a, b = matrix.alias("a"), matrix.alias("b")
     fits = (F.col("a.large") * 100 >= F.col("b.small") * percent) & (F.col("b.large") * 100 >= F.col("a.small") * percent)
-    across = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") < F.col("b.group")) & fits)
-    across = across.select(F.col("a.group").alias("low"), F.col("b.group").alias("high")).distinct()
-    within = ranges.where("rows > 1").select(F.col("group").alias("low"), F.col("group").alias("high"))
-    sides = across.select("low", "high", F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("low").alias("group")),
-                                                           F.struct(F.lit(1).alias("side"), F.col("high").alias("group")))).alias("s"))
-    sides = sides.select("low", "high", "s.*").unionByName(within.select("low", "high", F.lit(0).alias("side"), F.col("low").alias("group")))
+    across = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") < F.col("b.group")) & fits)
+              .groupBy(F.col("a.group").alias("low"), F.col("b.group").alias("high"))
+              .agg(F.count("*").alias("shared"), F.min(F.least("a.need", "b.need")).alias("need")).where("shared >= need"))
+    within = (matrix.where("users > 1").groupBy("group").agg(F.count("*").alias("shared"), F.min("need").alias("need")).where("shared >= need")
+              .select(F.col("group").alias("low"), F.col("group").alias("high")))
+    across = cut_lineage(across.select("low", "high").unionByName(within), "ngrams")
+    sides = (across.select("low", "high", F.lit(0).alias("side"), F.col("low").alias("group"))
+             .unionByName(across.where("low < high").select("low", "high", F.lit(1).alias("side"), F.col("high").alias("group"))))
+    members = cut_lineage(members.join(sides.select("group").distinct(), "group", "left_semi"), "ngrams")
 
     sets = _full_sets(docs, members.select("key", "class"), size, text, key)
     opened = sides.join(cut_lineage(members.select("class", "group").join(sets, "class"), "ngrams"), "group")
