@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +45,6 @@ def map_runs(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Tab
     out_schema = to_arrow_schema(_parse_datatype_string(schema))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        import numpy as np
-
         held: list[pa.Table] = []
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -103,3 +102,34 @@ def spanning(n: int, left, right) -> tuple[list[int], list[int]]:
             a_out.append(a)
             b_out.append(b)
     return a_out, b_out
+
+
+def link_sets(ids: np.ndarray, sets: list[np.ndarray], held: np.ndarray, asked: np.ndarray, percent: int) -> pa.Table | None:
+    """Verify which sets among ``asked`` and ``held`` (row numbers) are similar.
+
+    A set is compared only if the union of the held sets covers enough of it. Two
+    sets link when 100 * intersection >= percent * union. Returns as few links
+    (a, b) as connect the same ids.
+    """
+    if not len(held) or not len(asked):
+        return None
+    sizes = np.array([len(s) for s in sets])
+    union = np.concatenate([sets[k] for k in held])
+    owner = np.repeat(np.arange(len(held)), sizes[held])
+    order = np.argsort(union, kind="stable")
+    union, owner = union[order], owner[order]
+    left, right = [], []
+    for q in asked.tolist():
+        first, last = np.searchsorted(union, sets[q], "left"), np.searchsorted(union, sets[q], "right")
+        hit = last > first
+        if not hit.any() or 100 * int(hit.sum()) < percent * sizes[q]:
+            continue
+        first, many = first[hit], (last - first)[hit]
+        at = np.repeat(first - np.append(0, np.cumsum(many)[:-1]), many) + np.arange(many.sum())
+        shared = np.bincount(owner[at], minlength=len(held))
+        linked = held[100 * shared >= percent * (sizes[q] + sizes[held] - shared)]
+        linked = linked[ids[linked] != ids[q]]
+        left += [q] * len(linked)
+        right += linked.tolist()
+    a, b = spanning(len(ids), left, right)
+    return pa.table({"a": ids[a], "b": ids[b]}) if a else None

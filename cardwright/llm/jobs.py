@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwright.llm import embeddings, language, mixing, ngrams, secrets, tokens
+from cardwright.llm import embeddings, language, lines, mixing, ngrams, packing, pages, secrets, tokens, topk
 from cardwright.session import cut_lineage
 
 
@@ -52,3 +52,27 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate embeddings within each label."""
     return embeddings.near_vectors(table(spark, root, "embeddings"), least=0.98)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors of highest inner product for every hundredth vector,
+    on components scaled to whole numbers."""
+    vectors = table(spark, root, "embeddings").where(embeddings.usable(F.col("embedding")) & F.col("vec_id").isNotNull())
+    scaled = vectors.select(F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("v"))
+    return topk.top_k(scaled.where("id % 100 = 0"), scaled, k=10)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in training sequences of 512 to 8192 words."""
+    return packing.pack_documents(table(spark, root, "documents").withColumn("words", mixing.word_count(F.col("text"))), "words")
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the lines that repeat or resemble an earlier one."""
+    return lines.dedup_lines(table(spark, root, "documents")).select("doc_id", "n_lines", "dropped_lines", "text")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page."""
+    found = pages.main_text(table(spark, root, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

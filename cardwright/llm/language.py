@@ -154,30 +154,31 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add lang_pred and score (0 to 1) from each whole text alone.
+def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None,
+                     language: str = "lang_pred", score: str = "score") -> DataFrame:
+    """Add columns lang_pred and score (0 to 1), or as named, from each whole text alone.
 
     A null text or one without a letter gets ``und`` with score 0; so does every
     text when the model knows no language. All columns of ``docs`` stay, or
-    those in ``keep``.
+    those in ``keep``; earlier columns of the new names are replaced.
     """
     from pyspark.sql.types import DoubleType, StringType, StructType
 
-    names = docs.columns if keep is None else keep
+    names = [n for n in (docs.columns if keep is None else keep) if n not in (language, score)]
     extra = [] if text in names else [text]
     at = [*names, *extra].index(text)
-    schema = StructType([docs.schema[n] for n in names]).add("lang_pred", StringType()).add("score", DoubleType())
+    schema = StructType([docs.schema[n] for n in names]).add(language, StringType()).add(score, DoubleType())
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, score = np.full(len(batch), UNDETERMINED, dtype=object), np.zeros(len(batch))
+            langs, sure = np.full(len(batch), UNDETERMINED, dtype=object), np.zeros(len(batch))
             row = 0
             for rows in features(batch.column(at)) if model.families else ():
-                langs[row:row + len(rows)], score[row:row + len(rows)] = model.predict(rows)
+                langs[row:row + len(rows)], sure[row:row + len(rows)] = model.predict(rows)
                 row += len(rows)
             blank = ~np.asarray(batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False), dtype=bool)
-            langs[blank], score[blank] = UNDETERMINED, 0.0
+            langs[blank], sure[blank] = UNDETERMINED, 0.0
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(names)], pa.array(langs.tolist(), pa.string()),
-                                              pa.array(score)], names=[*names, "lang_pred", "score"])
+                                              pa.array(sure)], names=[*names, language, score])
 
     return docs.select(*names, *extra, has_letter(F.col(text)).alias("__letter")).mapInArrow(task, schema)

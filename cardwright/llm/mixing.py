@@ -55,16 +55,15 @@ def _digit(level: int) -> Column:
     return F.shiftrightunsigned("hash", 64 - DIGIT_BITS * (level + 1)).bitwiseAND((1 << DIGIT_BITS) - 1)
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most_repeats: float = 2.0,
-                text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
-    """How often the mix takes each document, so that sources come near their targets.
+def _hash(key: str) -> Column:
+    return F.xxhash64(F.col(key).cast("string"), F.lit("mix"))
 
-    Returns the key, source, size (words; null text: 0), source_size, target and
-    copies. Whole documents are taken; each source ends within half a document
-    of its target. Equal rows are taken alike. Null sources form one source.
-    """
-    rows = cut_lineage(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
-                                   F.xxhash64(F.col(key).cast("string"), F.lit("mix")).alias("hash")), "mix")
+
+def source_thresholds(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most_repeats: float = 2.0,
+                      source: str = "source", size: str = "size", key: str = "doc_id") -> DataFrame:
+    """One row per source: source_size, target, whole passes over it, and the hash
+    below which documents are taken once more. Null sources form one source."""
+    rows = cut_lineage(docs.select(F.col(source).alias("source"), F.col(size).alias("size"), _hash(key).alias("hash")), "mix")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     goal = cut_lineage(targets(sizes, weights, share, most_repeats), "mix")
     # Whole passes over the source, then the part that a threshold has to cut out.
@@ -85,10 +84,31 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
                            .withColumn("left", F.col("left") - F.coalesce("cut.below", F.lit(0)))
                            .withColumn("prefix", F.concat("prefix", F.array(F.coalesce("cut.digit", F.lit(1 << DIGIT_BITS)))))
                            .drop("s", "cut"), "mix")
+    return edge.select("source", "source_size", "target", "passes", "prefix")
+
+
+def take_copies(docs: DataFrame, thresholds: DataFrame, source: str = "source", key: str = "doc_id") -> DataFrame:
+    """Add source_size, target and copies (how often the mix takes the row) to ``docs``.
+
+    Documents meet only the small threshold table, so they are neither sorted nor moved."""
+    edge = thresholds.withColumnRenamed("source", "__source").withColumnRenamed("prefix", "__prefix").withColumnRenamed("passes", "__passes")
+    plain = docs.drop("source_size", "target", "copies").withColumn("hash", _hash(key))
     digits = F.array(*[_digit(k) for k in range(LEVELS)])
-    joined = rows.join(edge.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
-    return joined.select(F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target",
-                         (F.col("passes") + (digits < F.col("prefix")).cast("int")).alias("copies"))
+    return (plain.join(edge, F.col(source).eqNullSafe(F.col("__source")))
+            .withColumn("copies", F.col("__passes") + (digits < F.col("__prefix")).cast("int"))
+            .drop("__source", "__prefix", "__passes", "hash"))
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most_repeats: float = 2.0,
+                text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
+    """How often the mix takes each document, so that sources come near their targets.
+
+    Returns the key, source, size (words; null text: 0), source_size, target and
+    copies. Whole documents are taken; each source ends within half a document
+    of its target. Rows with equal keys are taken alike.
+    """
+    sized = cut_lineage(docs.select(key, source, word_count(F.col(text)).alias("size")), "mix")
+    return take_copies(sized, source_thresholds(sized, weights, share, most_repeats, source, "size", key), source, key)
 
 
 def _in_bucket(rows: DataFrame, edge: DataFrame, level: int) -> DataFrame:

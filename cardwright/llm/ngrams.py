@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwright.llm.blocks import map_runs, spanning
+from cardwright.llm.blocks import link_sets, map_runs
 from cardwright.llm.components import connected_components
 from cardwright.llm.textarrays import mix, slices, word_shingles
 from cardwright.session import cut_lineage
@@ -111,34 +111,11 @@ def _open_groups(percent: int):
     """Links between two groups, or within one, as few as connect the same classes."""
 
     def work(run: pa.Table) -> pa.Table | None:
-        ids = run["class"].to_numpy()
-        sets = [np.frombuffer(b, dtype=np.uint64) for b in run["codes"].to_pylist()]
         side = run["side"].to_numpy()
-        inner = run["low"][0].as_py() == run["high"][0].as_py()
         held = np.flatnonzero(side == 0)
-        asked = held if inner else np.flatnonzero(side == 1)
-        if not len(held) or not len(asked):
-            return None
-        sizes = np.array([len(s) for s in sets])
-        union = np.concatenate([sets[k] for k in held])
-        owner = np.repeat(np.arange(len(held)), sizes[held])
-        order = np.argsort(union, kind="stable")
-        union, owner = union[order], owner[order]
-        left, right = [], []
-        for q in asked.tolist():
-            first, last = np.searchsorted(union, sets[q], "left"), np.searchsorted(union, sets[q], "right")
-            hit = last > first
-            if 100 * int(hit.sum()) < percent * sizes[q]:
-                continue  # the group's union covers too little of this set
-            first, many = first[hit], (last - first)[hit]
-            at = np.repeat(first - np.append(0, np.cumsum(many)[:-1]), many) + np.arange(many.sum())
-            shared = np.bincount(owner[at], minlength=len(held))
-            linked = held[100 * shared >= percent * (sizes[q] + sizes[held] - shared)]
-            linked = linked[ids[linked] != ids[q]]
-            left += [q] * len(linked)
-            right += linked.tolist()
-        a, b = spanning(len(ids), left, right)
-        return pa.table({"a": ids[a], "b": ids[b]}) if a else None
+        asked = held if run["low"][0].as_py() == run["high"][0].as_py() else np.flatnonzero(side == 1)
+        sets = [np.frombuffer(b, dtype=np.uint64) for b in run["codes"].to_pylist()]
+        return link_sets(run["class"].to_numpy(), sets, held, asked, percent)
 
     return work
 
