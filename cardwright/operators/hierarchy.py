@@ -27,7 +27,7 @@ def single_parent(edges: DataFrame, id_col: str = "participant_id", parent_col:
     return edges.groupBy(F.col(id_col).alias("id")).agg(F.min(parent_col).alias("parent"))
 
 
-def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve_roots(nodes: DataFrame) -> DataFrame:
     """Top ancestor of every node of a ``(id, parent)`` table.
 
     Returns ``id, root_id, depth, status`` with status 'ok', 'broken' or
@@ -44,7 +44,7 @@ def resolve_roots(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
                      .when(F.col("pid").isNull(), F.lit("broken")).alias("status")))
     state = cut_lineage(start, "hierarchy")
     pending = state.where(F.col("status").isNull()).count()
-    rounds = max_rounds if max_rounds is not None else int(math.ceil(math.log2(max(pending, 1) + 1))) + 2
+    rounds = int(math.ceil(math.log2(max(pending, 1) + 1))) + 2
     for _ in range(rounds):
         if pending == 0:
             break

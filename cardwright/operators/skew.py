@@ -25,6 +25,10 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 SALT = "_salt"
 
 
+# Over how many salts rows with a NULL key are spread.
+NULL_SALTS = 1024
+
+
 def _keys(key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
@@ -47,16 +51,6 @@ def hot_keys(df: DataFrame, key, rows_per_task: int = DEFAULT_ROWS_PER_TASK) ->
     return out
 
 
-def _key_expr(cols: list[str]) -> Column:
-    return F.col(cols[0]) if len(cols) == 1 else F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
-
-
-def _key_lit(value, n: int) -> Column:
-    if n == 1:
-        return F.lit(value)
-    return F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(value)])
-
-
 def hot_key_table(df: DataFrame, key, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Hot keys with their salt counts as a (lazy) table: ``_h0.., _salts``.
 
@@ -97,7 +91,12 @@ def salt_sides(big: DataFrame, big_key, small: DataFrame, small_key, spread: Col
     bk, sk = _keys(big_key), _keys(small_key)
     hot = hot_key_table(big, bk, rows_per_task)
     n = F.coalesce(F.col("_salts"), F.lit(1))
-    big_salted = _with_salts(big, bk, hot).withColumn(SALT, F.pmod(spread, n).cast("int")).drop("_salts")
+    # Rows without a key match nothing, so they are scattered and nothing is copied for them.
+    keyless = F.lit(False)
+    for c in bk:
+        keyless = keyless | F.col(c).isNull()
+    salts = F.when(keyless, F.lit(NULL_SALTS)).otherwise(n)
+    big_salted = _with_salts(big, bk, hot).withColumn(SALT, F.pmod(spread, salts).cast("int")).drop("_salts")
     small_salted = (_with_salts(small, sk, hot).withColumn(SALT, F.explode(F.sequence(F.lit(0), n - 1)))
                     .drop("_salts"))
     return big_salted, small_salted

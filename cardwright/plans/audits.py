@@ -22,11 +22,14 @@ def card_key_audit(txn: DataFrame, codes=ISSUING_CODES) -> DataFrame:
 def duplicate_transaction_ids(txn: DataFrame) -> DataFrame:
     """Ids delivered more than once: copies, landing days, and whether all copies agree.
 
-    ``identical`` compares the smallest and greatest whole row of the id, so
-    the check is a plain partial aggregate (NULL fields compare equal).
+    Ids are counted first, so only rows of repeated ids are compared whole.
+    ``identical`` compares the smallest and greatest row of the id (NULL fields
+    compare equal).
     """
+    repeated = txn.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("transaction_id").alias("again"))
     row = F.struct(*[F.col(c) for c in txn.columns])
-    g = txn.groupBy("transaction_id").agg(
+    rows = txn.join(repeated, F.col("transaction_id").eqNullSafe(F.col("again")), "left_semi")
+    g = rows.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("partition_dt").alias("days"),
         F.min(row).alias("lo"), F.max(row).alias("hi"))

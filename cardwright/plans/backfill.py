@@ -104,8 +104,7 @@ def transaction_feed_batches(spark: SparkSession, txn, txn_detail, contact, part
 
 def feed_resumable_backfill(spark: SparkSession, txn, txn_detail, contact, participant, terminal, outlet,
                             listing: DataFrame, base: str, end, width: int = BATCH_WIDTH,
-                            root: str = FEED_ROOT, marker: str = MARKER, default=DEFAULT_START,
-                            stop_after: int | None = None) -> DataFrame:
+                            root: str = FEED_ROOT, marker: str = MARKER, default=DEFAULT_START) -> DataFrame:
     """Export the feed for every day after the newest finished one through ``end``.
 
     ``listing`` lists paths (relative to ``base``) of existing output. All
@@ -115,9 +114,8 @@ def feed_resumable_backfill(spark: SparkSession, txn, txn_detail, contact, parti
     point resumes without gaps or repeats. New day folders are written in
     one job (one file per batch, staged inside ``base``) and moved into place
     by renames; a day whose folder already exists (a stopped earlier run) is
-    replaced by its own overwrite. ``stop_after`` finishes only that
-    many days (a deliberate stop, for resume drills). Returns one row per
-    written record with ``feed_day``.
+    replaced by its own overwrite. Returns one row per written record with
+    ``feed_day``.
     """
     latest = latest_complete_partition(listing, root, marker, default).first()["latest_day"]
     first, last = latest + dt.timedelta(days=1), as_date(end)
@@ -126,8 +124,6 @@ def feed_resumable_backfill(spark: SparkSession, txn, txn_detail, contact, parti
     records = feed.to_feed_records(structs, keep=("feed_day", "transaction_id"))
     batched = cut_lineage(with_batch_files(records, width, day_col="feed_day"), "feed_backfill")
     days = [r["feed_day"] for r in batched.select("feed_day").distinct().orderBy("feed_day").collect()]
-    if stop_after is not None:
-        days = days[:stop_after]
     fresh = [d for d in days if not fs.exists(spark, feed_day_folder(base, d, root))]
     again = [d for d in days if d not in fresh]
 
@@ -174,7 +170,7 @@ def extract_done(spark: SparkSession, prefix: str, day) -> bool:
 
 def run_first_purchase_backfill(spark: SparkSession, txn, card, app_member, first, last, prefix: str,
                                 rules: campaign.CampaignRules = campaign.DEFAULT_RULES,
-                                stop_after: int | None = None, rerun: bool = False) -> DataFrame:
+                                rerun: bool = False) -> DataFrame:
     """Write the daily extract for every day of [first, last] under ``<prefix>/<day>/``.
 
     Days already written are skipped unless ``rerun``; each written day is
@@ -191,8 +187,6 @@ def run_first_purchase_backfill(spark: SparkSession, txn, card, app_member, firs
     todo = [lo + dt.timedelta(days=k) for k in range((hi - lo).days + 1)] if lo <= hi else []
     if not rerun:
         todo = [d for d in todo if not extract_done(spark, prefix, d)]
-    if stop_after is not None:
-        todo = todo[:stop_after]
     columns = [c for c in rows.columns if c != "observation_day"]
     fresh = [d for d in todo if not fs.exists(spark, day_folder(prefix, d))]
     again = [d for d in todo if d not in fresh]

@@ -255,17 +255,20 @@ def feed_structs_by_day(headers: DataFrame, txn_detail, contact, participant, te
 
     ``first``/``last`` or ``days`` bound the snapshot days read from the
     dimension tables (the filter reaches their scans), so a range of days or
-    a micro-batch reads only the snapshots it needs.
+    a micro-batch reads only the snapshots it needs. Without ``contact`` the
+    users stay unknown, for reports that do not show them.
     """
-    participant, terminal, outlet, contact = (_snapshot_days(t, first, last, days)
-                                              for t in (participant, terminal, outlet, contact))
-    with_products = _attach_products(headers, products_by_id(txn_detail, headers))
+    participant, terminal, outlet = (_snapshot_days(t, first, last, days) for t in (participant, terminal, outlet))
+    with_products = _attach_products(headers, products_by_id(txn_detail, headers, prune_by_id_range=True))
     locs = dims.terminal_locations_by_day(participant, terminal, outlet, None)
     by_terminal = dims.location_by_terminal(locs, keys=("snapshot_date",))
     j = _attach_locations(with_products, by_terminal, day_keyed=True)
-    j = j.withColumn("contact_key", strict_card_key("card_no"))
-    contacts = _contacts_as_struct(dims.contacts_by_day(contact, None), day_keyed=True)
-    j = _attach_contacts(j, contacts, ["feed_day", "contact_key"], hot_card_rows)
+    if contact is None:
+        j = j.withColumn("c", F.lit(None).cast("struct<user_id:string,user_type:string>"))
+    else:
+        j = j.withColumn("contact_key", strict_card_key("card_no"))
+        contacts = _contacts_as_struct(dims.contacts_by_day(_snapshot_days(contact, first, last, days), None), day_keyed=True)
+        j = _attach_contacts(j, contacts, ["feed_day", "contact_key"], hot_card_rows)
     return j.select("feed_day", "transaction_id", "n_lines", *_feed_struct_columns(j))
 
 
@@ -303,7 +306,7 @@ def feed_daily_reconciliation(txn, txn_detail, contact, participant, terminal, o
                               hot_card_rows: int | None = HOT_CARD_HEADERS) -> DataFrame:
     """Per day: headers, records, lines, products and header-without-line counts."""
     headers = headers_by_day(txn, first, last)
-    feed = feed_structs_by_day(headers, txn_detail, contact, participant, terminal, outlet, first, last,
+    feed = feed_structs_by_day(headers, txn_detail, None, participant, terminal, outlet, first, last,
                                hot_card_rows=hot_card_rows)
     per_day = feed.groupBy("feed_day").agg(
         F.count(F.lit(1)).alias("records"),
@@ -324,7 +327,7 @@ def partner_daily_issuance(txn, txn_detail, contact, participant, terminal, outl
     """Feed records, amounts and points per landing day and partner, each day
     enriched from its own snapshots ('' is the partner of unmatched terminals)."""
     headers = headers_by_day(txn, first, last)
-    f = feed_structs_by_day(headers, txn_detail, contact, participant, terminal, outlet, first, last)
+    f = feed_structs_by_day(headers, txn_detail, None, participant, terminal, outlet, first, last)
     return f.groupBy(F.col("feed_day").alias("day"), "partner").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("amount").alias("amount"),

@@ -22,11 +22,11 @@ def write_parquet(df: DataFrame, path: str, compression: str | None = None) -> N
 def write_partitioned_parquet(df: DataFrame, path: str, columns, compression: str | None = None) -> None:
     """Parquet split into one folder per value of ``columns`` (not stored in files).
 
-    Rows are clustered by the partition values first so each task writes few
-    files instead of one per value it happens to hold.
+    Rows are gathered by the partition values first, so each task writes few
+    files; a value with many rows is split over several tasks.
     """
     cols = [columns] if isinstance(columns, str) else list(columns)
-    w = df.repartition(*cols).write.mode("overwrite").partitionBy(*cols)
+    w = df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols)
     if compression:
         w = w.option("compression", compression)
     w.parquet(path)
@@ -36,12 +36,12 @@ def overwrite_table(df: DataFrame, name: str, path: str | None = None) -> None:
     """Replace a catalog table's whole contents with ``df``.
 
     The first write creates the table (at ``path`` when given); later writes
-    overwrite its contents in place, keeping its definition. An empty input
-    leaves the table empty.
+    overwrite its contents in place, keeping its definition; columns are
+    matched by name. An empty input leaves the table empty.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
-        df.write.insertInto(name, overwrite=True)
+        df.select(spark.table(name).columns).write.insertInto(name, overwrite=True)
     else:
         w = df.write.mode("overwrite").format("parquet")
         if path:

@@ -8,24 +8,16 @@ neither loses nor repeats output.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwright.plans import campaign, feed
+from cardwright.sinks import fs
 
 
-def _batch_writer(out_path: str, fn=None):
+def _batch_writer(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        if fn is None:
-            batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
-            return
-        # The micro-batch feeds several branches of the plan; compute it once.
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            fn(batch).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
     return write
 
 
@@ -69,34 +61,42 @@ def run_first_purchase_stream(spark: SparkSession, txn_path: str, card: DataFram
     return final_first_purchases(spark, out_path)
 
 
-def feed_stream_headers(txn_stream: DataFrame, dedupe_delay: str = "3 days") -> DataFrame:
-    """Issuing headers of the stream, exact repeats within a landing day dropped.
-
-    De-duplication state is keyed by the landing day and expires once the
-    watermark (newest landing day minus ``dedupe_delay``) passes it.
-    """
-    issuing = txn_stream.where(campaign.is_issuing("tx_type_code"))
-    keyed = issuing.withColumn("landing_ts", F.col("partition_dt").cast("timestamp"))
-    deduped = keyed.withWatermark("landing_ts", dedupe_delay).dropDuplicates([*txn_stream.columns, "landing_ts"])
-    return deduped.drop("landing_ts").withColumn("feed_day", F.col("partition_dt"))
-
-
 def run_transaction_feed_stream(spark: SparkSession, txn_path: str, txn_detail, contact, participant, terminal,
-                                outlet, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                                dedupe_delay: str = "3 days") -> DataFrame:
+                                outlet, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Feed records for streamed headers, each enriched from its landing day's
-    snapshots; returns all records written so far with ``feed_day``."""
+    snapshots; returns all records written so far with ``feed_day``.
+
+    Landing days may arrive in any order and as late as they like. Delivered
+    headers are kept beside the output in a table split by landing day; a
+    micro-batch is compared with those of its own days, so an exact repeat within
+    a day yields one record, however much later it comes. A replayed batch
+    ignores its own earlier attempt and overwrites it.
+    """
     schema = spark.read.parquet(txn_path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    headers = feed_stream_headers(reader.parquet(txn_path), dedupe_delay)
-
-    def to_records(batch: DataFrame) -> DataFrame:
-        # The landing days of one micro-batch are few; only their snapshots are read.
-        days = [r["feed_day"] for r in batch.select("feed_day").distinct().collect()]
-        structs = feed.feed_structs_by_day(batch, txn_detail, contact, participant, terminal, outlet, days=days)
-        return feed.to_feed_records(structs, keep=("feed_day",))
+    headers = reader.parquet(txn_path).where(campaign.is_issuing("tx_type_code") & F.col("partition_dt").isNotNull())
+    delivered = f"{out_path.rstrip('/')}-headers"
 
-    _drain(headers, _batch_writer(out_path, to_records), checkpoint, "append")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        # The landing days of one micro-batch are few; only their headers and snapshots are read.
+        days = [r[0] for r in batch.select("partition_dt").distinct().collect()]
+        fresh = batch.distinct()
+        if batch_id and fs.exists(session, delivered):
+            known = session.read.schema(f"{_ddl(schema)}, feed_day date, batch_id bigint").parquet(delivered)
+            fresh = batch.subtract(known.where(F.col("feed_day").isin(days) & (F.col("batch_id") < batch_id)).select(batch.columns))
+        own = f"{delivered}/batch_id={batch_id}"
+        fresh.withColumn("feed_day", F.col("partition_dt")).write.mode("overwrite").partitionBy("feed_day").parquet(own)
+        new = session.read.schema(f"{_ddl(schema)}, feed_day date").parquet(own)
+        structs = feed.feed_structs_by_day(new, txn_detail, contact, participant, terminal, outlet, days=days)
+        records = feed.to_feed_records(structs, keep=("feed_day",))
+        records.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
+
+    _drain(headers, write, checkpoint, "append")
     return spark.read.parquet(out_path).drop("batch_id")
+
+
+def _ddl(schema) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

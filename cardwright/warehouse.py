@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwright.session import apply_job_conf
+
 TABLES = (
     "txn", "txn_detail", "card", "app_member", "contact", "participant",
     "terminal", "outlet", "group_ref", "usage_samples", "feed_objects", "landing_files",
@@ -45,4 +47,7 @@ class Warehouse:
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """Open the tables under ``root``. The session's time zone becomes UTC, in which
+    the tables' timestamps and business days are kept."""
+    apply_job_conf(spark)
     return Warehouse(spark, root)

@@ -42,7 +42,7 @@ def test_feed_backfill_resumes_without_duplicates(spark, sf001, scratch):
     tables = (w.txn, w.txn_detail, w.contact, w.participant, w.terminal, w.outlet)
     seed = spark.createDataFrame([("txn_feed/type=issue/year=2024/month=9/day=20/0.csv",)], "path string")
     listing = lambda: seed.unionByName(backfill.output_listing(spark, scratch))
-    part1 = backfill.feed_resumable_backfill(spark, *tables, listing(), scratch, "2024-09-30", stop_after=3)
+    part1 = backfill.feed_resumable_backfill(spark, *tables, listing(), scratch, "2024-09-23")
     days1 = {r.feed_day for r in part1.select("feed_day").distinct().collect()}
     part2 = backfill.feed_resumable_backfill(spark, *tables, listing(), scratch, "2024-09-30")
     days2 = {r.feed_day for r in part2.select("feed_day").distinct().collect()}
@@ -59,7 +59,7 @@ def test_first_purchase_backfill_resumes(spark, sf001, scratch):
     from cardwright.warehouse import open_warehouse
     w = open_warehouse(spark, sf001)
     args = (spark, w.txn, w.card, w.app_member, "2024-08-01", "2024-08-06", scratch)
-    backfill.run_first_purchase_backfill(*args, stop_after=2)
+    backfill.run_first_purchase_backfill(*args[:5], "2024-08-02", scratch)
     assert len(glob.glob(scratch + "/*/*.csv")) == 2
     rows = backfill.run_first_purchase_backfill(*args)
     files = sorted(glob.glob(scratch + "/*/*.csv"))

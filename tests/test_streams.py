@@ -47,3 +47,17 @@ def test_transaction_feed_stream_resumes_and_matches_daily_feeds(spark, sf001, s
         b = sorted(map(tuple, feed.transaction_feed(txn, *dims, day).collect()), key=str)
         assert a == b and a
     assert got.count() == feed.headers_by_day(txn).count()
+
+
+def test_feed_stream_keeps_late_days_and_drops_repeats_across_batches(spark, sf001, scratch):
+    t = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("txn_detail", "contact", "participant", "terminal", "outlet")}
+    dims = (t["txn_detail"], t["contact"], t["participant"], t["terminal"], t["outlet"])
+    txn = spark.read.parquet(f"{sf001}/txn.parquet").where("partition_dt between '2024-08-05' and '2024-08-31'")
+    src, out, ckpt = (os.path.join(scratch, n) for n in ("txn", "out", "ckpt"))
+    parts = {"a": "2024-08-31", "b": "2024-08-05", "c": "2024-08-31"}  # newest first, an old day later, then a repeat
+    for name, day in parts.items():
+        txn.where(F.col("partition_dt") == day).coalesce(1).write.parquet(os.path.join(src, name))
+        got = streams.run_transaction_feed_stream(spark, src + "/*", *dims, out, ckpt)
+    for day in ("2024-08-05", "2024-08-31"):
+        a = sorted(map(tuple, got.where(F.col("feed_day") == day).drop("feed_day").collect()), key=str)
+        assert a and a == sorted(map(tuple, feed.transaction_feed(txn, *dims, day).collect()), key=str)
