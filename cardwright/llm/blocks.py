@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # Reserved column names that the helpers add and remove again.
 BUCKET, LOW, HIGH, BLOCK = "__bucket", "__low", "__high", "__block"
 
+# So many sets are compared one by one; for more, an index of their elements pays.
+FEW = 4
+
 
 def block_pairs(rows: DataFrame, bucket: Column, spread: Column, block: int) -> DataFrame:
     """Copy each row to every pair of blocks of its bucket that it belongs to.
@@ -107,29 +110,44 @@ def spanning(n: int, left, right) -> tuple[list[int], list[int]]:
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], held: np.ndarray, asked: np.ndarray, percent: int) -> pa.Table | None:
     """Verify which sets among ``asked`` and ``held`` (row numbers) are similar.
 
-    A set is compared only if the union of the held sets covers enough of it. Two
-    sets link when 100 * intersection >= percent * union. Returns as few links
-    (a, b) as connect the same ids.
+    A set is compared only with rows it is not connected to yet, and, if these are
+    many, only if the union of the held sets covers enough of it. Two sets link
+    when 100 * intersection >= percent * union. Returns as few links (a, b) as
+    connect the same ids.
     """
     if not len(held) or not len(asked):
         return None
     sizes = np.array([len(s) for s in sets])
-    union = np.concatenate([sets[k] for k in held])
-    owner = np.repeat(np.arange(len(held)), sizes[held])
-    order = np.argsort(union, kind="stable")
-    union, owner = union[order], owner[order]
+    group = np.unique(ids, return_inverse=True)[1]  # equal ids are connected from the start
+    index = None
     left, right = [], []
     for q in asked.tolist():
-        first, last = np.searchsorted(union, sets[q], "left"), np.searchsorted(union, sets[q], "right")
-        hit = last > first
-        if not hit.any() or 100 * int(hit.sum()) < percent * sizes[q]:
+        others = held[group[held] != group[q]]
+        others = others[100 * np.minimum(sizes[others], sizes[q]) >= percent * np.maximum(sizes[others], sizes[q])]
+        if not len(others):
             continue
-        first, many = first[hit], (last - first)[hit]
-        at = np.repeat(first - np.append(0, np.cumsum(many)[:-1]), many) + np.arange(many.sum())
-        shared = np.bincount(owner[at], minlength=len(held))
-        linked = held[100 * shared >= percent * (sizes[q] + sizes[held] - shared)]
-        linked = linked[ids[linked] != ids[q]]
-        left += [q] * len(linked)
-        right += linked.tolist()
-    a, b = spanning(len(ids), left, right)
-    return pa.table({"a": ids[a], "b": ids[b]}) if a else None
+        if len(others) <= FEW:
+            shared = np.array([len(np.intersect1d(sets[q], sets[k], assume_unique=True)) for k in others.tolist()])
+        else:
+            index = index or _index(sets, sizes, held)
+            union, owner = index
+            first, last = np.searchsorted(union, sets[q], "left"), np.searchsorted(union, sets[q], "right")
+            hit = last > first
+            if 100 * int(hit.sum()) < percent * sizes[q]:
+                continue
+            first, many = first[hit], (last - first)[hit]
+            at = np.repeat(first - np.append(0, np.cumsum(many)[:-1]), many) + np.arange(many.sum())
+            shared = np.bincount(owner[at], minlength=len(sets))[others]
+        for k in others[100 * shared >= percent * (sizes[q] + sizes[others] - shared)].tolist():
+            if group[k] != group[q]:
+                left.append(q)
+                right.append(k)
+                group[group == group[k]] = group[q]
+    return pa.table({"a": ids[left], "b": ids[right]}) if left else None
+
+
+def _index(sets: list[np.ndarray], sizes: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All elements of the held sets in order, and the row each belongs to."""
+    union, owner = np.concatenate([sets[k] for k in held]), np.repeat(held, sizes[held])
+    order = np.argsort(union, kind="stable")
+    return union[order], owner[order]

@@ -24,7 +24,9 @@ SHINGLE = 8
 # Ten bands of four: lines of similarity 0.8 meet with probability 0.995, of 0.2 with 0.016.
 BANDS, ROWS = 10, 4
 BLOCK_LINES = 256
+# Limits up to which hashes (16 bytes each) and line positions are broadcast.
 BROADCAST_IDS = 1_000_000
+BROADCAST_POSITIONS = 8_000_000
 
 _STEPS = (mix(np.arange(1, 1 + BANDS * ROWS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _POWERS = [np.uint64(pow(0x9E3779B97F4A7C15, k + 1, 1 << 64)) for k in range(SHINGLE)]
@@ -123,7 +125,10 @@ def dedup_lines(docs: DataFrame, percent: int = 80, least_chars: int = 24, text:
             .groupBy(F.col("key").alias("__key")).agg(F.collect_set("pos").alias("__gone")))
     parts = F.split(text, "\\n", -1)
     left = F.filter(parts, lambda line, at: ~F.array_contains("__gone", at))
-    joined = docs.join(cut_lineage(gone, "lines"), F.col(key) == F.col("__key"), "left")
+    gone = cut_lineage(gone, "lines")
+    # Positions take 4 bytes each; few enough of them go to the texts instead of moving these.
+    few = (gone.agg(F.sum(F.size("__gone") + 8)).first()[0] or 0) <= BROADCAST_POSITIONS
+    joined = docs.join(F.broadcast(gone) if few else gone, F.col(key) == F.col("__key"), "left")
     return (joined.withColumn("n_lines", F.coalesce(F.size(parts), F.lit(0)))
             .withColumn("dropped_lines", F.coalesce(F.size("__gone"), F.lit(0)))
             .withColumn(text, F.when(F.col("__gone").isNull(), F.col(text)).otherwise(F.array_join(left, "\n"))).drop("__key", "__gone"))

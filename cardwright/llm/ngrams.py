@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwright.llm.blocks import link_sets, map_runs
@@ -26,7 +26,9 @@ from cardwright.llm.textarrays import mix, slices, word_shingles
 from cardwright.session import cut_lineage
 
 SKETCH_BITS = 21
-GROUP_ROWS = 256
+GROUP_ROWS = 1024
+# A group is opened for about so many visiting documents at a time.
+VISITORS = 4096
 # So many of their rarest n-grams must two similar sets share (fewer if they are tiny).
 SHARED = 4
 # Ids of documents whose text is read again are broadcast up to this many (16 bytes each).
@@ -61,9 +63,9 @@ def rarity(docs: DataFrame, size: int, text: str = "text") -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], names=["counts"])
 
     # Arrays of one fixed size are summed in a tree between executors.
-    parts = docs.select(text).mapInArrow(task, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], dtype=np.int32).astype(np.int64))
-    total = parts.treeReduce(np.add, depth=2) if parts.getNumPartitions() else np.zeros(1 << SKETCH_BITS, np.int64)
-    return (4 * np.log2(total + 1.0)).astype(np.uint8)
+    parts = docs.select(text).mapInArrow(task, "counts binary").rdd.map(lambda r: np.frombuffer(r[0], dtype=np.int32))
+    total = parts.treeReduce(np.add, depth=3) if parts.getNumPartitions() else np.zeros(1 << SKETCH_BITS)
+    return (4 * np.log2(total + np.float32(1))).astype(np.uint8)
 
 
 def _signatures(docs: DataFrame, size: int, percent: int, levels, text: str, key: str) -> DataFrame:
@@ -108,12 +110,12 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, size: int, text: str, key: st
 
 
 def _open_groups(percent: int):
-    """Links between two groups, or within one, as few as connect the same classes."""
+    """Links within a group and with its visitors, as few as connect the same classes."""
 
     def work(run: pa.Table) -> pa.Table | None:
         side = run["side"].to_numpy()
         held = np.flatnonzero(side == 0)
-        asked = held if run["low"][0].as_py() == run["high"][0].as_py() else np.flatnonzero(side == 1)
+        asked = np.arange(len(side)) if run["turn"][0].as_py() == 0 else np.flatnonzero(side == 1)
         sets = [np.frombuffer(b, dtype=np.uint64) for b in run["codes"].to_pylist()]
         return link_sets(run["class"].to_numpy(), sets, held, asked, percent)
 
@@ -151,9 +153,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, text: s
     members = cut_lineage(members.join(crowd, "least").withColumn("group", F.xxhash64("least", F.pmod("class", "parts"))).drop("parts"), "ngrams")
 
     # The matrix: one cell per n-gram and group, and the groups it brings together.
-    ranges = members.groupBy("group").agg(F.min("n").alias("small"), F.max("n").alias("large"), F.min("need").alias("need"))
+    ranges = members.groupBy("group").agg(F.min("n").alias("small"), F.max("n").alias("large"), F.min("need").alias("need"), F.count("*").alias("rows"))
     matrix = (cells.join(members.select("class", "group"), "class").groupBy("gram", "group").agg(F.count("*").alias("users"))
-              .join(ranges, "group"))
+              .join(ranges.drop("rows"), "group"))
     matrix = cut_lineage(matrix, "ngrams")
     a, b = matrix.alias("a"), matrix.alias("b")
     fits = (F.col("a.large") * 100 >= F.col("b.small") * percent) & (F.col("b.large") * 100 >= F.col("a.small") * percent)
@@ -163,13 +165,22 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, text: s
     within = (matrix.where("users > 1").groupBy("group").agg(F.count("*").alias("shared"), F.min("need").alias("need")).where("shared >= need")
               .select(F.col("group").alias("low"), F.col("group").alias("high")))
     across = cut_lineage(across.select("low", "high").unionByName(within), "ngrams")
-    sides = (across.select("low", "high", F.lit(0).alias("side"), F.col("low").alias("group"))
-             .unionByName(across.where("low < high").select("low", "high", F.lit(1).alias("side"), F.col("high").alias("group"))))
+    # The smaller group of a pair visits the larger one, which stays where it is.
+    rows = ranges.select("group", "rows")
+    sized = (across.join(rows.select(F.col("group").alias("low"), F.col("rows").alias("a")), "low")
+             .join(rows.select(F.col("group").alias("high"), F.col("rows").alias("b")), "high"))
+    host = F.when(F.col("a") >= F.col("b"), F.col("low")).otherwise(F.col("high")).alias("host")
+    guest = F.when(F.col("a") >= F.col("b"), F.col("high")).otherwise(F.col("low")).alias("group")
+    queue = Window.partitionBy("host").orderBy("side", "group")
+    visits = (sized.select(host, guest, (F.col("low") != F.col("high")).cast("int").alias("side"), F.least("a", "b").alias("rows"))
+              .withColumn("turn", F.floor(F.sum(F.when(F.col("side") == 1, F.col("rows")).otherwise(0)).over(queue) / VISITORS)))
+    at_home = visits.select("host", "turn").distinct().select("host", "turn", F.lit(0).alias("side"), F.col("host").alias("group"))
+    sides = cut_lineage(at_home.unionByName(visits.where("side = 1").select("host", "turn", "side", "group")), "ngrams")
     members = cut_lineage(members.join(sides.select("group").distinct(), "group", "left_semi"), "ngrams")
 
     sets = _full_sets(docs, members.select("key", "class"), size, text, key)
     opened = sides.join(cut_lineage(members.select("class", "group").join(sets, "class"), "ngrams"), "group")
-    links = map_runs(opened.select("low", "high", "side", "class", "codes"), ["low", "high"], _open_groups(percent), "a long, b long")
+    links = map_runs(opened.select("host", "turn", "side", "class", "codes"), ["host", "turn"], _open_groups(percent), "a long, b long")
     joined = connected_components(links).withColumnRenamed("component_id", "root").withColumnRenamed("node", "class")
 
     roots = classes.select("class", "key").join(joined, "class", "left").withColumn("root", F.coalesce("root", "class"))
