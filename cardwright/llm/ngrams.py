@@ -31,7 +31,7 @@ GROUP_ROWS = 1024
 VISITORS = 4096
 # So many of their rarest n-grams must two similar sets share (fewer if they are tiny).
 SHARED = 4
-# Ids of documents whose text is read again are broadcast up to this many (16 bytes each).
+# Ids of documents to read again, and shared n-grams, are broadcast up to this many (16 bytes each).
 BROADCAST_IDS = 1_000_000
 
 
@@ -144,8 +144,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, text: s
     # Rare n-grams that more than one class has; a class needs enough of them to have a partner.
     need = F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100)).cast("int").alias("need")
     held = classes.where("key is not null").select("class", F.explode("rare").alias("gram"))
-    shared = held.groupBy("gram").agg(F.count("*").alias("users")).where("users > 1").select("gram")
-    cells = cut_lineage(held.join(shared, "gram", "left_semi"), "ngrams")
+    shared = cut_lineage(held.groupBy("gram").agg(F.count("*").alias("users")).where("users > 1").select("gram"), "ngrams")
+    few = shared.count() <= BROADCAST_IDS
+    cells = cut_lineage(held.join(F.broadcast(shared) if few else shared, "gram", "left_semi"), "ngrams")
     members = (cells.groupBy("class").count().join(classes.select("class", "key", "n", "least", need), "class")
                .where("count >= need").drop("count"))
     members = cut_lineage(members, "ngrams")
