@@ -93,31 +93,27 @@ def _signatures(docs: DataFrame, size: int, percent: int, levels, text: str, key
             .mapInArrow(task, "key long, n long, class long, least long, rare array<long>"))
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, size: int, text: str, key: str) -> DataFrame:
-    """Whole n-gram sets (as bytes) of the documents that ``wanted`` (key, class) names."""
+def _placed_texts(docs: DataFrame, places: DataFrame, text: str, key: str) -> DataFrame:
+    """The text of every key in ``places``, with that row's other columns.
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(_sets(batch.column(1), size))
-            own = [_class_of(s) for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                             names=["class", "own", "codes"])
-
-    few = wanted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    Texts travel instead of their n-gram sets, as they take less room.
+    """
+    few = places.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    joined = texts.join(F.broadcast(wanted) if few else wanted, "key").select("class", "text")
-    return joined.mapInArrow(task, "class long, own long, codes binary").where("class = own").select("class", "codes")
+    return texts.join(F.broadcast(places) if few else places, "key").drop("key")
 
 
-def _open_groups(percent: int):
+def _open_groups(size: int, percent: int):
     """Links within a group and with its visitors, as few as connect the same classes."""
 
     def work(run: pa.Table) -> pa.Table | None:
-        side = run["side"].to_numpy()
-        held = np.flatnonzero(side == 0)
-        asked = np.arange(len(side)) if run["turn"][0].as_py() == 0 else np.flatnonzero(side == 1)
-        sets = [np.frombuffer(b, dtype=np.uint64) for b in run["codes"].to_pylist()]
-        return link_sets(run["class"].to_numpy(), sets, held, asked, percent)
+        side, kinds = run["side"].to_numpy(), run["class"].to_numpy()
+        sets = list(_sets(run["text"], size))
+        # A repeated key may bring a text of another class.
+        own = np.array([_class_of(s) for s in sets]) == kinds
+        held = np.flatnonzero(own & (side == 0))
+        asked = np.flatnonzero(own) if run["turn"][0].as_py() == 0 else np.flatnonzero(own & (side == 1))
+        return link_sets(kinds, sets, held, asked, percent)
 
     return work
 
@@ -177,11 +173,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, text: s
               .withColumn("turn", F.floor(F.sum(F.when(F.col("side") == 1, F.col("rows")).otherwise(0)).over(queue) / VISITORS)))
     at_home = visits.select("host", "turn").distinct().select("host", "turn", F.lit(0).alias("side"), F.col("host").alias("group"))
     sides = cut_lineage(at_home.unionByName(visits.where("side = 1").select("host", "turn", "side", "group")), "ngrams")
-    members = cut_lineage(members.join(sides.select("group").distinct(), "group", "left_semi"), "ngrams")
-
-    sets = _full_sets(docs, members.select("key", "class"), size, text, key)
-    opened = sides.join(cut_lineage(members.select("class", "group").join(sets, "class"), "ngrams"), "group")
-    links = map_runs(opened.select("host", "turn", "side", "class", "codes"), ["host", "turn"], _open_groups(percent), "a long, b long")
+    places = cut_lineage(members.select("key", "class", "group").join(sides, "group").drop("group"), "ngrams")
+    opened = _placed_texts(docs, places, text, key)
+    links = map_runs(opened, ["host", "turn"], _open_groups(size, percent), "a long, b long")
     joined = connected_components(links).withColumnRenamed("component_id", "root").withColumnRenamed("node", "class")
 
     roots = classes.select("class", "key").join(joined, "class", "left").withColumn("root", F.coalesce("root", "class"))
