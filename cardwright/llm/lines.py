@@ -1,9 +1,10 @@
 """Near-duplicate lines across a corpus, keeping one of each.
 
-Every line of some length has a MinHash signature over its character shingles.
-Signatures are cut into bands; lines that agree in a band are compared exactly,
-in blocks, and connected lines form one component. Its first line, by document
-and position, stays; the others leave their documents.
+Equal lines belong together whatever their length. Every line of at least one
+shingle also has a MinHash signature over its character shingles. Signatures are
+cut into bands; lines that agree in a band are compared exactly, in blocks, and
+connected lines form one component. Its first line, by document and position,
+stays; the others leave their documents.
 """
 
 from __future__ import annotations
@@ -104,19 +105,19 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     return connected_components(map_runs(runs, [BUCKET, LOW, HIGH], _compare(percent), "a long, b long"))
 
 
-def dedup_lines(docs: DataFrame, percent: int = 80, least_chars: int = 24, text: str = "text", key: str = "doc_id") -> DataFrame:
+def dedup_lines(docs: DataFrame, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Remove lines that equal or resemble an earlier line of the corpus.
 
-    Lines are parted by newlines. Those shorter than ``least_chars`` characters
-    (at least the shingle length) always stay. Earlier means a smaller key, then
-    a smaller line number; rows with equal keys are treated alike, and rows with
-    a null key lose nothing. Adds n_lines and dropped_lines; a null text stays
-    null with 0 lines.
+    Lines are parted by newlines. Blank ones always stay, since they part
+    paragraphs; those shorter than a shingle go only if they equal an earlier one.
+    Earlier means a smaller key, then a smaller line number; rows with equal keys
+    are treated alike, and rows with a null key lose nothing. Adds n_lines and
+    dropped_lines; a null text stays null with 0 lines.
     """
     lines = (docs.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\\n", -1)).alias("pos", "line"))
-             .where(F.length("line") >= max(least_chars, SHINGLE)).withColumn("h", F.xxhash64("line")))
+             .where(F.col("line").rlike(r"(?U)\S")).withColumn("h", F.xxhash64("line")))
     places = cut_lineage(lines.select("key", "pos", "h"), "lines")
-    groups = cut_lineage(similar_lines(lines, percent).select(F.col("node").alias("h"), F.col("component_id").alias("root")), "lines")
+    groups = cut_lineage(similar_lines(lines.where(F.length("line") >= SHINGLE), percent).select(F.col("node").alias("h"), F.col("component_id").alias("root")), "lines")
     first = places.groupBy("h").agg(F.min(F.struct("key", "pos")).alias("first"), F.count("*").alias("n"))
     several = first.join(groups, "h", "left").where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "h"))
     kept = several.groupBy("root").agg(F.min("first").alias("kept"))

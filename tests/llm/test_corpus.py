@@ -104,6 +104,13 @@ def test_lines_keep_the_first_of_each_group(spark):
     assert [got[k].dropped_lines for k in range(5)] == [0, 1, 1, 0, 0]
 
 
+def test_short_lines_go_if_they_repeat(spark):
+    texts = ["All rights reserved.\n\nok\n \u3000\n全部重复", "ok\n\nAll rights reserved.\nOK\n \u3000\n全部重复\nok"]
+    got = {r.doc_id: r for r in lines.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[k].text for k in range(2)] == [texts[0], "\nOK\n \u3000"]
+    assert [got[k].dropped_lines for k in range(2)] == [0, 4]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 20).cast("int")).alias("text"),
                                     F.when(F.col("id") % 3 > 0, F.concat(F.lit("s"), F.col("id") % 5)).alias("source"))
