@@ -63,8 +63,8 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place in training sequences of 512 to 8192 words."""
-    return packing.pack_documents(table(spark, root, "documents").withColumn("words", mixing.word_count(F.col("text"))), "words")
+    """Every document's place in training sequences of 512 to 8192 tokens."""
+    return packing.pack_texts(table(spark, root, "documents"), tokens.tokenizer_path("byte_bpe_50k.json"))
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:

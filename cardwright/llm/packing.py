@@ -17,6 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwright.llm.tokens import count_tokens
+from cardwright.session import cut_lineage
+
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 # Fixed cost of a sequence in token units, and what attention adds per token at full length.
 PER_SEQUENCE = 16.0
@@ -55,6 +58,12 @@ def pack(sizes: np.ndarray, lengths: tuple[int, ...]) -> tuple[np.ndarray, np.nd
     return place, offset, np.array([lengths[bisect_left(lengths, n)] for n in used], dtype=np.int64)
 
 
+def pack_texts(docs: DataFrame, tokenizer_file: str, lengths: tuple[int, ...] = LENGTHS, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``pack_documents`` by each text's tokens under a vocabulary."""
+    counted = count_tokens(docs, tokenizer_file, text=text, key=key).select(key, "n_tokens")
+    return pack_documents(cut_lineage(counted, "tokens"), "n_tokens", lengths, key)
+
+
 def pack_documents(docs: DataFrame, size: str, lengths: tuple[int, ...] = LENGTHS, key: str = "doc_id") -> DataFrame:
     """Assign every document to sequences without cutting off or dropping tokens.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwright.llm import language, lines, mixing, ngrams, packing
+from cardwright.llm import language, lines, mixing, ngrams, packing, tokens
 from cardwright.session import cut_lineage
 
 
@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place every document in training sequences of 512 to 8192 words."""
-    return packing.pack_documents(docs.withColumn("__words", mixing.word_count(F.col("text"))), "__words")
+    """Place every document in training sequences of 512 to 8192 tokens."""
+    return packing.pack_texts(docs, tokens.tokenizer_path("byte_bpe_50k.json"))
 
 
 STAGES = [

@@ -134,6 +134,19 @@ def test_packing_places_every_token_once(spark):
     assert all(sum(t for _, t in own) <= length and len({a for a, _ in own}) == len(own) for (_, length), own in held.items())
 
 
+def test_sequences_hold_tokens_not_words(spark, tmp_path):
+    import corpus_pipeline
+    from cardwright.llm import jobs
+
+    docs = spark.createDataFrame([(0, None), (1, "漢字" * 6000), (2, "unbelievably, x-ray's 12345"), (2, "again")], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    counted = tokens.count_tokens(docs, tokens.tokenizer_path("byte_bpe_50k.json"))
+    want = {r.doc_id: r.n for r in counted.groupBy("doc_id").agg(F.sum("n_tokens").alias("n")).collect()}
+    assert want[1] > 8192
+    for packed in (jobs.packed_documents(spark, str(tmp_path)), corpus_pipeline.pack_sequences(spark, docs, "")):
+        assert {r.doc_id: r.n for r in packed.groupBy("doc_id").agg(F.sum("tokens").alias("n")).collect()} == want
+
+
 def test_ledger_scans_only_what_is_new(spark):
     texts = ["token=token = abcdefghijk", "x Password: 'abcdefgh12' AKIA" + "Z" * 12, "0123456789abcdef" * 2, None]  # made-up secrets
     versions = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("content", secrets.content_address(F.col("text")))
