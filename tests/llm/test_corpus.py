@@ -182,6 +182,18 @@ def test_pages_of_a_host_lose_their_furniture(spark):
     assert (got[10], got[11], got[12]) == ("", "plain text", "yes")
 
 
+def test_marked_cells_items_and_words_are_left_out():
+    def text(page):
+        names, texts = pages.tokens(page)
+        return pages.blocks(names, texts, pages.article_range(names))
+
+    assert text("<article><p>a<p class='ad'>x <b>y</b><p>b <span class=share>x<span>y</span></span>c<p class=promo>x</p>d</article>") == ["a", "b c", "d"]
+    assert text("<table><tr><td class=sidebar><table><tr><td>x<td>y</table>z<td>a</td><tr class=comment><td>x</td></tr><tr><td>b</table>c") == ["a", "b", "c"]
+    assert text("<ul><li>a<li class='comment'>x<ul><li>y</ul>z<li>b<li class=comment>x</ul>c") == ["a", "b", "c"]
+    assert text("<body class='has-sidebar'><table><td class='menu'>x<article>a</article></table>") == ["a"]
+    assert text("<pre>f() <span class='hljs-comment'># note</span></pre><hr class=ad>b<a class=login>x</a>") == ["f() # note", "b"]
+
+
 def test_language_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).withColumn("score", F.lit("clash"))
     held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
