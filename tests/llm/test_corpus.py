@@ -182,6 +182,19 @@ def test_pages_of_a_host_lose_their_furniture(spark):
     assert (got[10], got[11], got[12]) == ("", "plain text", "yes")
 
 
+def test_template_text_of_untagged_hosts_is_left_out(spark):
+    def page(title, *body):
+        return (f"<body><div class=top>The Daily Example</div><table><tr><td>Home<td>World</table><div><h1>{title}</h1>"
+                f"{''.join(f'<p>{p}</p>' for p in body)}</div><div>Printed on recycled pixels</div>")
+
+    bodies = [[f"Story {k} has its own paragraph {j} with words of its own" for j in range(k % 4 + 1)] for k in range(8)]
+    rows = [(k, "http://a.example/x", page(f"Title {k}", *body)) for k, body in enumerate(bodies)]
+    rows += [(20 + k, "http://copies.example/x", page(f"Copy {k}", *bodies[3])) for k in range(3)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[k] for k in range(8)] == ["\n".join([f"Title {k}", *body]) for k, body in enumerate(bodies)]
+    assert all("\n".join([f"Copy {k}", *bodies[3]]) in got[20 + k] for k in range(3))
+
+
 def test_marked_cells_items_and_words_are_left_out():
     def text(page):
         names, texts = pages.tokens(page)
