@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwright.session import cut_lineage
+
 PIVOTS = 32
 PIVOT_POOL = 2000
 QUERY_BLOCK = 512
@@ -75,9 +77,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
 
     Both tables have id (long) and v (array of whole numbers, below 2^20 or so);
     a query's own id is no candidate, and vectors of other lengths never meet.
-    Returns query_id, rank, vec_id, score. Equal ids count once.
+    Returns query_id, rank, vec_id, score. Repeated rows count once.
     """
     spark = queries.sparkSession
+    candidates = cut_lineage(candidates.select("id", "v").distinct(), "candidates")
     lengths = [r[0] for r in queries.select(F.size("v").alias("n")).distinct().orderBy("n").collect()]
     parts = [_top_k(queries.where(F.size("v") == n), candidates.where(F.size("v") == n), k) for n in lengths if n > 0]
     if not parts:

@@ -96,6 +96,12 @@ def test_top_k_matches_all_scores(spark):
     assert got == want and not topk.top_k(table.limit(0), table.limit(0)).count()
 
 
+def test_repeated_candidates_take_one_place(spark):
+    table = spark.createDataFrame([(k, [k, 1]) for k in range(20) for _ in range(10)], "id long, v array<long>")
+    got = topk.top_k(table.where("id = 5"), table, 10).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == list(range(19, 9, -1))
+
+
 def test_lines_keep_the_first_of_each_group(spark):
     long = "a line of made-up text that is long enough to count as one"
     texts = [f"{long}\nshort\nunique words in the first document here", f"other opening words of another kind\n{long}", f"{long}!", None, ""]
