@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwright.llm import embeddings, language, lines, mixing, ngrams, packing, pages, secrets, tokens, topk
+from cardwright.llm import clustering, decontamination, embeddings, language, lines, manifest, mixing, ngrams, packing, pages, secrets, tokens, topk
 from cardwright.session import cut_lineage
 
 
@@ -76,3 +76,37 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article text of every web page."""
     found = pages.main_text(table(spark, root, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_clusters(spark: SparkSession, root: str, clusters: int = 40, rounds: int = 5, dims: int = 64) -> DataFrame:
+    """Clusters of the embeddings, on components scaled to whole numbers.
+
+    Vectors of another length or with a null or non-finite component are left out.
+    The starting centroids are drawn by a hash of the id.
+    """
+    vectors = table(spark, root, "embeddings").where(embeddings.usable(F.col("embedding")) & (F.size("embedding") == dims))
+    scaled = vectors.select(F.col("vec_id").alias("key"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("v"))
+    drawn = scaled.withColumn("draw", F.sha2(F.concat(F.lit("2:"), F.col("key").cast("string")), 256)).orderBy("draw", "v").limit(clusters)
+    first = (drawn.agg(F.array_sort(F.collect_list(F.struct("draw", "v"))).alias("all"))
+             .select(F.posexplode("all").alias("cluster", "c")).select("cluster", "c.v"))
+    rows, centroids = clustering.cluster_vectors(scaled, first, rounds, dims)
+    sums = rows.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))  # a row per cluster
+    named = centroids.select("cluster", F.sha2(F.array_join(F.col("v").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return (rows.join(F.broadcast(sums.join(named, "cluster")), "cluster")
+            .select(F.col("key").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
+
+
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proofs of all documents, by source."""
+    return manifest.build_manifest(table(spark, root, "documents"), MANIFEST_COLUMNS)
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark passages of ten words and more in every document."""
+    found = decontamination.overlaps(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "items")
