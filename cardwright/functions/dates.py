@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,25 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+@dataclass(frozen=True)
+class RunDay:
+    """The day a job runs for; the days around it follow from it, never from a clock."""
+
+    today: dt.date
+
+    @classmethod
+    def of(cls, value) -> RunDay:
+        return value if isinstance(value, cls) else cls(as_date(value))
+
+    @property
+    def yesterday(self) -> dt.date:
+        return self.today - dt.timedelta(days=1)
+
+    @property
+    def tomorrow(self) -> dt.date:
+        return self.today + dt.timedelta(days=1)
+
+
 def day_diff(later, earlier) -> Column:
     """Signed calendar days between the UTC days of two timestamps or dates."""
     return F.datediff(F.to_date(later), F.to_date(earlier))

@@ -100,3 +100,21 @@ def salt_sides(big: DataFrame, big_key, small: DataFrame, small_key, spread: Col
     small_salted = (_with_salts(small, sk, hot).withColumn(SALT, F.explode(F.sequence(F.lit(0), n - 1)))
                     .drop("_salts"))
     return big_salted, small_salted
+
+
+# A key with more than this share of all rows is busy; there are fewer than its inverse.
+BUSY_SHARE = 1 / 1000
+
+
+def split_join(rows: DataFrame, per_key: DataFrame, key: str, total: int) -> DataFrame:
+    """Join one row per key to all rows of that key without gathering busy keys.
+
+    ``per_key`` has the key, ``_rows`` (how many of the ``total`` rows hold it) and
+    further columns. Busy keys, at most a thousand however large the table, are
+    broadcast and meet their rows where these are; the rest is joined by key.
+    Rows whose key is NULL or missing in ``per_key`` are left out.
+    """
+    busy = F.col("_rows") > max(1, int(total * BUSY_SHARE))
+    hot = F.broadcast(per_key.where(busy).drop("_rows"))
+    rest = rows.join(hot.select(key), key, "left_anti")
+    return rows.join(hot, key).unionByName(rest.join(per_key.where(~busy).drop("_rows"), key))

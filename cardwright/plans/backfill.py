@@ -86,7 +86,7 @@ def parallel_days(spark: SparkSession) -> int:
 
 def transaction_feed_batches(spark: SparkSession, txn, txn_detail, contact, participant, terminal, outlet,
                              day, base: str, width: int = BATCH_WIDTH, root: str = FEED_ROOT,
-                             snapshot_day=None) -> DataFrame:
+                             snapshot_day=None, hierarchy_day=None) -> DataFrame:
     """Write a day's feed as escaped CSV batch files; returns the records with batch_file.
 
     The records are materialised once in the checkpoint folder, then written; empty batches write no
@@ -94,7 +94,7 @@ def transaction_feed_batches(spark: SparkSession, txn, txn_detail, contact, part
     replaced on a re-run. A day without records writes nothing.
     """
     structs = feed.feed_structs(txn, txn_detail, contact, participant, terminal, outlet, day,
-                                snapshot_day=snapshot_day)
+                                snapshot_day=snapshot_day, hierarchy_day=hierarchy_day)
     records = feed.to_feed_records(structs, keep=("transaction_id",))
     batched = cut_lineage(with_batch_files(records, width), "feed_batches")
     if not batched.isEmpty():

@@ -29,6 +29,7 @@ from cardwright.functions.text import escape_json_quotes, strip
 from cardwright.operators.skew import DEFAULT_ROWS_PER_TASK, SALT, salt_sides
 from cardwright.plans import dimensions as dims
 from cardwright.plans.campaign import ISSUING_CODES, is_issuing
+from cardwright.session import cut_lineage
 
 FEED_TYPE = "issue"
 FEED_COLUMNS = ("cardId", "user", "amount", "gateway", "issuedAt", "merchantReference", "partner",
@@ -221,15 +222,17 @@ def _attach_contacts(headers: DataFrame, contacts: DataFrame, keys: list[str],
 
 
 def feed_structs(txn, txn_detail, contact, participant, terminal, outlet, day, lo=None, hi=None,
-                 snapshot_day=None, hot_card_rows: int | None = HOT_CARD_HEADERS) -> DataFrame:
+                 snapshot_day=None, hot_card_rows: int | None = HOT_CARD_HEADERS, hierarchy_day=None) -> DataFrame:
     """One day's feed with user, gateway, points and products still as structs.
 
-    Also carries ``transaction_id`` and ``n_lines`` for checks.
+    Contacts and coordinates come from ``snapshot_day`` (default the day itself),
+    the partner hierarchy from ``hierarchy_day`` (default the snapshot day). Also
+    carries ``transaction_id`` and ``n_lines`` for checks.
     """
     s = snapshot_day or day
     headers = issuing_headers(txn, day, lo, hi)
     with_products = _attach_products(headers, products_by_id(txn_detail, headers, prune_by_id_range=True))
-    by_terminal = dims.location_by_terminal(dims.feed_terminal_locations(participant, terminal, outlet, s), keys=())
+    by_terminal = dims.location_by_terminal(dims.feed_terminal_locations(participant, terminal, outlet, s, hierarchy_day), keys=())
     j = _attach_locations(with_products, by_terminal, day_keyed=False)
     j = j.withColumn("contact_key", strict_card_key("card_no"))
     contacts = _contacts_as_struct(dims.feed_contacts(contact, s), day_keyed=False)
@@ -279,10 +282,10 @@ def to_feed_records(structs: DataFrame, keep=()) -> DataFrame:
 
 
 def transaction_feed(txn, txn_detail, contact, participant, terminal, outlet, day, lo=None, hi=None,
-                     snapshot_day=None, hot_card_rows: int | None = HOT_CARD_HEADERS) -> DataFrame:
+                     snapshot_day=None, hot_card_rows: int | None = HOT_CARD_HEADERS, hierarchy_day=None) -> DataFrame:
     """The partner feed for one landing day (and optional id range)."""
     return to_feed_records(feed_structs(txn, txn_detail, contact, participant, terminal, outlet,
-                                        day, lo, hi, snapshot_day, hot_card_rows))
+                                        day, lo, hi, snapshot_day, hot_card_rows, hierarchy_day))
 
 
 def escape_feed_json(feed: DataFrame) -> DataFrame:
@@ -342,3 +345,34 @@ def header_detail_join(txn, txn_detail, day) -> DataFrame:
     headers = issuing_headers(txn, day)
     lines = _lines_of(txn_detail, headers, prune_by_id_range=True)
     return headers.join(lines, "transaction_id", "left")
+
+
+# What a later snapshot can change in a delivered record, in the order it is reported.
+CORRECTABLE = ("user", "partner", "latitude", "longitude")
+
+
+def feed_corrections(txn, txn_detail, contact, participant, terminal, outlet, day, new_day,
+                     hot_card_rows: int | None = HOT_CARD_HEADERS) -> DataFrame:
+    """Records of a delivered feed day whose user, partner or place differs under
+    the snapshots of ``new_day``: the new record, and in ``changed`` what differs.
+
+    Both versions are looked up for the same header and compared after the feed's
+    defaults; lines are read only for headers that changed.
+    """
+    def looked_up(headers: DataFrame, snapshot) -> DataFrame:
+        places = dims.location_by_terminal(dims.feed_terminal_locations(participant, terminal, outlet, snapshot), keys=())
+        contacts = _contacts_as_struct(dims.feed_contacts(contact, snapshot), day_keyed=False)
+        return _attach_contacts(_attach_locations(headers, places, day_keyed=False), contacts, ["contact_key"], hot_card_rows)
+
+    def delivered(c: str, loc: str) -> list[Column]:
+        user = F.struct(F.coalesce(f"{c}.user_id", F.lit("")), F.coalesce(f"{c}.user_type", F.lit("")))
+        return [user, F.coalesce(f"{loc}.participant_name", F.lit("")), F.coalesce(f"{loc}.latitude", F.lit(0.0)),
+                F.coalesce(f"{loc}.longitude", F.lit(0.0))]
+
+    headers = issuing_headers(txn, day).withColumn("contact_key", strict_card_key("card_no"))
+    old = looked_up(headers, day).withColumnsRenamed({"c": "old_c", "loc": "old_loc"}).drop("terminal_key")
+    both = looked_up(old, new_day)
+    differing = [F.when(a != b, F.lit(name)) for name, a, b in zip(CORRECTABLE, delivered("old_c", "old_loc"), delivered("c", "loc"))]
+    changed = cut_lineage(both.withColumn("changed", F.array_compact(F.array(*differing))).where(F.size("changed") > 0), "feed_corrections")
+    full = _attach_products(changed, products_by_id(txn_detail, changed, prune_by_id_range=True))
+    return to_feed_records(full.select("changed", *_feed_struct_columns(full)), keep=("changed",))

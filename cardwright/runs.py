@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwright.functions.text import strip_all_strings as strip_all
-from cardwright.plans import audits, backfill, campaign, dimensions, feed, idle
+from cardwright.plans import assignments, audits, backfill, campaign, delivery, dimensions, feed, holders, idle, members
 from cardwright.session import cut_lineage, work_dir
 from cardwright.sinks import csv as csv_sink
 from cardwright.sinks import exports
@@ -31,6 +31,8 @@ BUSINESS_FIRST_DAY = dt.date(2024, 7, 1)
 BUSINESS_LAST_DAY = dt.date(2024, 9, 30)
 BATCH_LO = 410000000000
 BATCH_HI = 410000100000
+NEW_SNAPSHOT_DAY = dt.date(2024, 8, 31)
+RUN_DAY = dt.date(2024, 8, 11)
 EXPORT_FIRST_DAY = dt.date(2024, 8, 8)
 EXPORT_LAST_DAY = dt.date(2024, 8, 10)
 
@@ -391,6 +393,52 @@ def card_reissue_history(spark: SparkSession, root: str) -> DataFrame:
     return audits.card_reissue_history(_wh(spark, root).card)
 
 
+# ---- members and holders ----------------------------------------------------------
+
+def _report(spark: SparkSession, rows: DataFrame, label: str, table: str | None) -> DataFrame:
+    """Replace the named report table, or make a new one below the checkpoint folder."""
+    if table:
+        return exports.refresh_table(rows, table)
+    path = work_dir(spark, label)
+    return exports.refresh_table(rows, f"{label}_{path.rsplit('-', 1)[-1]}", path)
+
+
+def repeat_reward_holders(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return holders.repeat_reward_holders(w.card, w.contact, w.txn, w.app_member, BUSINESS_LAST_DAY)
+
+
+def terminal_assignment_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    w = _wh(spark, root)
+    return _report(spark, assignments.assignment_history(w.participant, w.terminal), "terminal_assignments", table)
+
+
+def card_profile(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    w = _wh(spark, root)
+    return _report(spark, members.card_profile(w.card, w.app_member, w.contact, w.txn, OBSERVATION_DAY), "card_profile", table)
+
+
+def unrewarded_card_reasons(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return members.unrewarded_card_reasons(w.txn, w.card, w.app_member, OBSERVATION_DAY)
+
+
+# ---- corrections, refreshes and the daily run ---------------------------------------
+
+def feed_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_corrections(*_feed_tables(_wh(spark, root)), OBSERVATION_DAY, NEW_SNAPSHOT_DAY)
+
+
+def sql_table_refresh(spark: SparkSession, root: str, text: str = sql_sources.PAYMENT_MODE_SQL, table: str | None = None) -> DataFrame:
+    """Replace a reporting table by the whole result of a SQL text over the warehouse."""
+    return _report(spark, sql_sources.sql_source(_wh(spark, root), text), "sql_report", table)
+
+
+def daily_delivery_run(spark: SparkSession, root: str, run_day=RUN_DAY, base: str | None = None) -> DataFrame:
+    base = base or work_dir(spark, "daily_delivery")
+    return delivery.daily_delivery_run(_wh(spark, root), run_day, f"{base}/first_purchase", f"{base}/feed")
+
+
 # ---- single operators over the tables ---------------------------------------------
 
 def header_detail_join(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from cardwright.functions.dates import as_date
+from cardwright.session import cut_lineage
 from cardwright.sinks.csv import write_escaped_csv
 
 
@@ -49,6 +50,21 @@ def overwrite_table(df: DataFrame, name: str, path: str | None = None) -> None:
         w.saveAsTable(name)
 
 
+def refresh_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Replace a catalog table by ``df``, columns and types included; returns the table.
+
+    The result is complete in the checkpoint folder before the table is touched, so
+    ``df`` may read the table itself and a failing query leaves it as it was. An
+    empty result leaves an empty table.
+    """
+    staged = cut_lineage(df, "refresh")
+    w = staged.write.mode("overwrite").format("parquet")
+    if path:
+        w = w.option("path", path)
+    w.saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def day_folder(prefix: str, day) -> str:
     return f"{prefix.rstrip('/')}/{as_date(day).isoformat()}"
 

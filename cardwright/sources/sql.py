@@ -7,30 +7,42 @@ warehouse queries it replaces and Catalyst plans it like any DataFrame job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from cardwright.functions.text import WHITESPACE_CHARS
 from cardwright.warehouse import TABLES, Warehouse
 
 # Default report: issuing transactions, amounts and distinct registered cards
 # per landing day.
 DAILY_ISSUING_SQL = """
-SELECT t.partition_dt,
-       count(*) AS transactions,
-       sum(t.total_txn_value) AS total_value,
-       count(DISTINCT c.card_no) AS registered_cards
-FROM txn t
-LEFT JOIN (SELECT DISTINCT try_cast(regexp_replace(card_no, '(?U)^[\\\\s\\\\x1c-\\\\x1f]+|[\\\\s\\\\x1c-\\\\x1f]+$', '')
-                                    AS BIGINT) AS card_no
-           FROM card) c
-  ON try_cast(regexp_replace(t.card_no, '(?U)^[\\\\s\\\\x1c-\\\\x1f]+|[\\\\s\\\\x1c-\\\\x1f]+$', '') AS BIGINT) = c.card_no
-WHERE regexp_replace(t.tx_type_code, '(?U)^[\\\\s\\\\x1c-\\\\x1f]+|[\\\\s\\\\x1c-\\\\x1f]+$', '') IN ('0', '4')
-  AND t.partition_dt BETWEEN :first AND :last
-GROUP BY t.partition_dt
+WITH per_card AS (  -- one row per day and card, so that a shared card is small before the join
+  SELECT partition_dt, try_cast(btrim(card_no, :blank) AS BIGINT) AS card_no, count(*) AS n, sum(total_txn_value) AS value
+  FROM txn
+  WHERE btrim(tx_type_code, :blank) IN ('0', '4') AND partition_dt BETWEEN :first AND :last
+  GROUP BY 1, 2
+), registered AS (
+  SELECT DISTINCT try_cast(btrim(card_no, :blank) AS BIGINT) AS card_no FROM card
+)
+SELECT p.partition_dt, sum(p.n) AS transactions, sum(p.value) AS total_value, count(r.card_no) AS registered_cards
+FROM per_card p LEFT JOIN registered r ON p.card_no = r.card_no
+GROUP BY p.partition_dt
 """
 
+# Issued transactions and amounts per landing day and payment mode; exact repeats count once.
+PAYMENT_MODE_SQL = """
+SELECT partition_dt AS day, btrim(form_of_pmt, :blank) AS payment_mode,
+       count(DISTINCT transaction_id) AS transactions, sum(coalesce(total_txn_value, 0)) AS amount
+FROM (SELECT DISTINCT * FROM txn WHERE btrim(tx_type_code, :blank) IN ('0', '4'))
+GROUP BY 1, 2
+"""
+
+
+def sql_source(warehouse: Warehouse, text: str, args: dict | None = None, tables=TABLES, limit: int | None = None) -> DataFrame:
+    """Run ``text`` over the warehouse tables registered as views.
 
-def sql_source(warehouse: Warehouse, text: str, args: dict | None = None, tables=TABLES) -> DataFrame:
-    """Run ``text`` over the warehouse tables registered as views."""
+    The text may use :blank, the characters that count as white space, and the
+    names in ``args``. With ``limit`` at most so many rows are returned.
+    """
     warehouse.register_views(tables)
-    spark: SparkSession = warehouse.spark
-    return spark.sql(text, args=args or {})
+    found = warehouse.spark.sql(text, args={"blank": WHITESPACE_CHARS, **(args or {})})
+    return found if limit is None else found.limit(limit)
