@@ -27,7 +27,7 @@ from cardwright.sinks import fs
 from cardwright.session import cut_lineage, work_dir
 from cardwright.sinks.csv import stage_escaped_csv_groups, write_escaped_csv_files
 from cardwright.sinks.exports import day_folder, export_day
-from cardwright.sources.files import parse_export_files, select_files
+from cardwright.sources.files import csv_records, text_columns
 
 FEED_ROOT = "txn_feed/type=issue/"
 MARKER = "0.csv"
@@ -223,8 +223,7 @@ def delivered_feed_records(spark: SparkSession, base: str, root: str = FEED_ROOT
     (from the folder names), batch file name and transaction id (from the
     gateway JSON). Files outside ``root`` (such as staging folders) are not read.
     """
-    files = select_files(spark, base, (".csv",), prefix=root)
-    parsed = parse_export_files(files, "plain", ["gateway"])
+    parsed = text_columns(csv_records(spark, base, prefix=root), ["gateway"])
     return parsed.select(
         path_partition_date(F.col("source_path")).alias("day"),
         F.regexp_extract("source_path", r"([^/]+)$", 1).alias("batch_file"),
