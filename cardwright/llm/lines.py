@@ -125,7 +125,9 @@ def dedup_lines(docs: DataFrame, percent: int = 80, text: str = "text", key: str
     gone = (places.join(known, "h").where(~F.struct("key", "pos").eqNullSafe(F.col("kept")))
             .groupBy(F.col("key").alias("__key")).agg(F.collect_set("pos").alias("__gone")))
     parts = F.split(text, "\\n", -1)
-    left = F.filter(parts, lambda line, at: ~F.array_contains("__gone", at))
+    # As an element of a list the text is split once, not again for every line.
+    left = F.get(F.transform(F.array(parts), lambda p: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(p) - 1), "__gone"), lambda at: F.get(p, at))), F.lit(0))
     gone = cut_lineage(gone, "lines")
     # Positions take 4 bytes each; few enough of them go to the texts instead of moving these.
     few = (gone.agg(F.sum(F.size("__gone") + 8)).first()[0] or 0) <= BROADCAST_POSITIONS

@@ -36,11 +36,15 @@ RULES = (
 )
 
 
+RUN = 300
+
+
 def spans(text: Column, rule: Rule) -> Column:
     """Array of (start, end) of a rule's matches, in characters, end exclusive.
 
     The text between matches and the matches themselves alternate, so their
-    lengths add up to the positions.
+    lengths add up to the positions. They are added up in runs of RUN matches, since
+    every step copies its list.
     """
     whole = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
@@ -53,7 +57,17 @@ def spans(text: Column, rule: Rule) -> Column:
             begin.alias("start"), (begin + F.length(part["whole"])).alias("end"),
             (F.length(part["value"]) >= rule.least).alias("ok")))))
 
-    found = F.filter(F.aggregate(parts, none, step), lambda s: s["ok"])
+    def located(parts: Column) -> Column:
+        def run(done: Column, first: Column) -> Column:
+            base = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0))
+            own = F.aggregate(F.slice(parts, first, RUN), none, step)
+            return F.concat(done, F.transform(own, lambda s: F.struct((s["start"] + base).alias("start"), (s["end"] + base).alias("end"), s["ok"].alias("ok"))))
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(parts), F.lit(RUN)), none, run)
+
+    # As an element of a list the parts are found once, not again in every run.
+    whole_text = F.get(F.transform(F.array(parts), located), F.lit(0))
+    found = F.filter(whole_text, lambda s: s["ok"])
     return F.when(text.rlike(rule.pattern), F.transform(found, lambda s: F.struct(s["start"], s["end"])))
 
 

@@ -3,7 +3,9 @@
 Texts are split into pre-tokens; pre-tokens a task has not met yet are encoded
 together, as one ragged array of symbols. Each round finds every sequence's
 lowest-ranked pair and merges all its occurrences at once, until no sequence
-has a pair left. Only the number of surviving symbols is kept.
+has a pair left. Only the number of surviving symbols is kept. A very long
+pre-token would need as many rounds as it has different pairs; its pairs wait in a
+heap instead, and only the neighbours of a merged pair are ranked again.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,8 @@ from pyspark.sql import functions as F
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_RANK = np.iinfo(np.int64).max
 CACHED_PIECES = 400_000
+# Bytes from which on a pre-token is merged by itself.
+LONG_PIECE = 2000
 
 
 def _byte_symbols() -> list[str]:
@@ -53,6 +58,38 @@ class MergeTable:
 
     def count(self, pieces: list[bytes]) -> np.ndarray:
         """Number of tokens of each piece."""
+        alone = {k: self._count_long(p) for k, p in enumerate(pieces) if len(p) >= LONG_PIECE}
+        counts = self._count_together([b"" if k in alone else p for k, p in enumerate(pieces)])
+        counts[list(alone)] = list(alone.values())
+        return counts
+
+    def _count_long(self, piece: bytes) -> int:
+        """Merge one pair after another, lowest rank first, then from the left."""
+        ranks = dict(zip(self.keys.tolist(), self.ranks.tolist()))
+        merged, size, n = self.merged.tolist(), self.size, len(piece)
+        start = self.byte_ids[np.frombuffer(piece, dtype=np.uint8)]
+        first = self.rank(start[:-1] * size + start[1:])
+        at = np.flatnonzero(first != NO_RANK)
+        waiting = (first[at] * n + at).tolist()
+        heapify(waiting)
+        symbols, after, before, left = start.tolist(), list(range(1, n + 1)), list(range(-1, n - 1)), n
+        while waiting:
+            rank, here = divmod(heappop(waiting), n)
+            gone = after[here]
+            if gone == n or symbols[here] < 0 or ranks.get(symbols[here] * size + symbols[gone]) != rank:
+                continue  # one of the two was merged with another neighbour
+            symbols[here], symbols[gone], after[here] = merged[rank], -1, after[gone]
+            left -= 1
+            if after[here] < n:
+                before[after[here]] = here
+            for k in (before[here], here):
+                if k >= 0 and after[k] < n:
+                    found = ranks.get(symbols[k] * size + symbols[after[k]])
+                    if found is not None:
+                        heappush(waiting, found * n + k)
+        return left
+
+    def _count_together(self, pieces: list[bytes]) -> np.ndarray:
         lengths = np.array([len(p) for p in pieces], dtype=np.int64)
         counts = lengths.copy()
         symbols = self.byte_ids[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
