@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.llm.blocks import BLOCK, BUCKET, HIGH, LOW, block_pairs, map_runs, spanning
-from cardwright.llm.components import connected_components
+from cardwright.operators.components import connected_components
 from cardwright.session import cut_lineage
 
 BLOCK_ROWS = 1024

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.llm.blocks import BLOCK, BUCKET, HIGH, LOW, block_pairs, link_sets, map_runs
-from cardwright.llm.components import connected_components
 from cardwright.llm.textarrays import mix, slices
+from cardwright.operators.components import connected_components
 from cardwright.session import cut_lineage
 
 SHINGLE = 8

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwright.llm.blocks import link_sets, map_runs
-from cardwright.llm.components import connected_components
 from cardwright.llm.textarrays import mix, slices, word_shingles
+from cardwright.operators.components import connected_components
 from cardwright.session import cut_lineage
 
 SKETCH_BITS = 21

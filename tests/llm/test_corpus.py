@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwright.llm import embeddings, language, lines, mixing, ngrams, packing, pages, secrets, tokens, topk
-from cardwright.llm.components import connected_components
+from cardwright.operators.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, score string, key string"
 
