@@ -201,6 +201,30 @@ def test_template_text_of_untagged_hosts_is_left_out(spark):
     assert all("\n".join([f"Copy {k}", *bodies[3]]) in got[20 + k] for k in range(3))
 
 
+def test_a_very_long_page_does_not_keep_others_from_their_wrapper(spark):
+    def page(k, parts):
+        draw = random.Random(k)
+        body = "".join("<{0}>Part {1} of story {2}, in words of its own</{0}>".format(draw.choice(["p", "h2", "h3", "pre", "div", "ul"]), j, k) for j in range(parts))
+        return (f"<body><div class=top>The Daily Example</div><table><tr><td>Home<td>World</table><section><h1>Title {k}</h1>{body}</section>"
+                "<div>Printed on recycled pixels</div>")
+
+    sizes = [6000, 3, 5, 40, 5000, 7, 1, 12]
+    table = spark.createDataFrame([(k, "http://a.example/x", page(k, n)) for k, n in enumerate(sizes)], "page_id long, url string, html string")
+    want = {k: "\n".join([f"Title {k}", *[f"Part {j} of story {k}, in words of its own" for j in range(n)]]) for k, n in enumerate(sizes)}
+    for tasks in (1, 4):
+        assert {r.page_id: r.text for r in pages.main_text(table.repartition(tasks, "page_id")).collect()} == want
+
+
+def test_free_regions_take_as_little_as_they_can():
+    pattern = [["a", False], ["*", True], ["b", False], ["c", False], ["d", True]]
+    assert pages.parse(pattern, list("axbxbc")) == [0, 1, 1, 1, 2, 3]
+    assert pages.parse(pattern, list("abcd")) == [0, 2, 3, 4]
+    assert pages.parse(pattern, list("abcbcd")) == [0, 1, 1, 2, 3, 4]
+    assert pages.parse(pattern, list("axb")) is None
+    one, two = ([[x, False] for x in "a" + middle * 2500 + "z"] for middle in ("b", "c"))
+    assert pages.align(one, two) == [["a", False], ["*", True], ["z", False]]
+
+
 def test_marked_cells_items_and_words_are_left_out():
     def text(page):
         names, texts = pages.tokens(page)
