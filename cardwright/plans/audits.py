@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwright.functions.dates import day_diff
-from cardwright.functions.numbers import card_key
+from cardwright.functions.numbers import card_key, decimal_or_null
 from cardwright.functions.text import strip
 from cardwright.plans.campaign import ISSUING_CODES, is_issuing
 from cardwright.plans.dimensions import contacts_by_day
@@ -37,6 +37,20 @@ def duplicate_transaction_ids(txn: DataFrame) -> DataFrame:
             .select("transaction_id", "copies", "days", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")))
 
 
+def amount_mismatches(txn: DataFrame, txn_detail: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Issuing transactions with lines whose amount is missing or differs from the
+    total of the lines by more than ``tolerance``.
+
+    A transaction is judged on each day that it landed on; exact repeats of a header
+    count once. Repeated lines all count, as in the feed, and lines whose value is no number as 0.
+    """
+    headers = txn.where(is_issuing("tx_type_code")).select("partition_dt", "transaction_id", F.col("total_txn_value").alias("amount")).distinct()
+    totals = txn_detail.groupBy("transaction_id").agg(
+        F.sum(F.coalesce(decimal_or_null("value"), F.lit(0.0))).alias("lines_amount"), F.count(F.lit(1)).alias("lines"))
+    differs = F.col("amount").isNull() | (F.abs(F.col("amount") - F.col("lines_amount")) > tolerance)
+    return headers.join(totals, "transaction_id").where(differs).select("partition_dt", "transaction_id", "amount", "lines_amount", "lines")
+
+
 def orphan_detail_lines(txn: DataFrame, txn_detail: DataFrame) -> DataFrame:
     """Line transaction ids with no header on any day, with their line counts."""
     headers = txn.select("transaction_id").distinct()

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -326,3 +326,25 @@ def run_daily_extract(txn, card, app_member, day, prefix: str, audit_prefix: str
     rows = wide.select(*_delivery_columns(wide, partition_as_text=True))
     export_day(rows, prefix, day)
     return rows
+
+
+def campaign_scenarios(txn, card, app_member, day, minimum_amounts, window_ends, rules: CampaignRules = DEFAULT_RULES) -> DataFrame:
+    """How many cards would earn the reward up to ``day`` under other terms, and
+    what their first qualifying purchases add up to.
+
+    One row per minimum amount and window end, also without cards. Combinations
+    are found once, under the widest terms, and each card's first purchase under
+    every pair of terms comes from one aggregate that is combined before the shuffle.
+    """
+    widest = replace(rules, min_amount=min(minimum_amounts), window_hi=max(window_ends))
+    combos = qualifying_combinations(txn, card, app_member, day, widest)
+    days = F.greatest("app_day_diff", "reg_day_diff")
+    terms = [(float(least), int(end)) for least in minimum_amounts for end in window_ends]
+    # Of a purchase delivered with different amounts, the greatest counts.
+    first = F.struct("transaction_id", (-F.col("total_txn_value")).alias("minus"))
+    per_card = combos.groupBy("card_no").agg(*[
+        F.min(F.when((F.col("total_txn_value") >= least) & (days <= end), first)).alias(f"w{k}") for k, (least, end) in enumerate(terms)])
+    totals = per_card.agg(*[
+        F.struct(F.lit(least).alias("minimum_amount"), F.lit(end).alias("window_end"), F.count(f"w{k}").alias("cards"),
+                 F.coalesce(-F.sum(f"w{k}.minus"), F.lit(0.0)).alias("amount")).alias(f"s{k}") for k, (least, end) in enumerate(terms)])
+    return totals.select(F.inline(F.array(*[f"s{k}" for k in range(len(terms))])))

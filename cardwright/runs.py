@@ -243,6 +243,17 @@ def duplicate_transaction_ids(spark: SparkSession, root: str) -> DataFrame:
     return audits.duplicate_transaction_ids(_wh(spark, root).txn)
 
 
+def amount_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return audits.amount_mismatches(w.txn, w.txn_detail)
+
+
+def campaign_scenarios(spark: SparkSession, root: str, day=dt.date(2024, 9, 30), minimum_amounts=(10, 20, 30, 50, 100),
+                       window_ends=(7, 14, 30, 60)) -> DataFrame:
+    w = _wh(spark, root)
+    return campaign.campaign_scenarios(w.txn, w.card, w.app_member, day, minimum_amounts, window_ends)
+
+
 def orphan_detail_lines(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return audits.orphan_detail_lines(w.txn, w.txn_detail)

@@ -11,11 +11,11 @@ from collections import Counter
 import pytest
 
 from cardwright import runs
-from cardwright.plans import assignments, campaign, dimensions, feed, members
+from cardwright.plans import assignments, audits, campaign, dimensions, feed, members
 from cardwright.sinks.exports import refresh_table
 from cardwright.warehouse import open_warehouse
 from tests.helpers import df_rows
-from tests.tables import D, PARTICIPANT_SCHEMA, TERMINAL_SCHEMA, apps, cards, ts, txn, txn_row
+from tests.tables import D, DETAIL_SCHEMA, PARTICIPANT_SCHEMA, TERMINAL_SCHEMA, apps, cards, ts, txn, txn_row
 
 
 def test_periods_give_back_every_day(spark, sf001):
@@ -96,3 +96,25 @@ def test_daily_run_can_be_repeated(spark, sf001, scratch):
     w = open_warehouse(spark, sf001)
     sent = feed.transaction_feed(w.txn, w.txn_detail, w.contact, w.participant, w.terminal, w.outlet, "2024-08-10", hierarchy_day="2024-08-11")
     assert sorted(str(r[5]) for r in first if r[0] == "transaction_feed") == sorted(r.partner for r in sent.collect())
+
+
+def test_amounts_are_compared_with_all_lines_of_each_delivery(spark):
+    later = D + dt.timedelta(days=1)
+    headers = [txn_row(1, amount=30.0), txn_row(1, amount=30.0), txn_row(1, amount=31.0, day=later), txn_row(2, amount=None, code=" 4"),
+               txn_row(3, amount=5.0), txn_row(4, amount=9.0, code="7"), txn_row(5, amount=10.004)]
+    values = [(1, "10"), (1, " 20.0"), (2, "NaN"), (4, "1"), (5, "5"), (5, "5"), (6, "1")]
+    lines = spark.createDataFrame([(k, "1", "1", 1.0, v, None, None) for k, v in values], DETAIL_SCHEMA)
+    got = audits.amount_mismatches(txn(spark, headers), lines)
+    assert df_rows(got) == sorted([(D, 2, None, 0.0, 1), (later, 1, 31.0, 30.0, 2)], key=str)
+
+
+def test_scenarios_agree_with_the_campaign_and_with_each_other(spark, sf001):
+    w = open_warehouse(spark, sf001)
+    got = {(r.minimum_amount, r.window_end): r for r in runs.campaign_scenarios(spark, sf001).collect()}
+    assert len(got) == 20
+    winners = campaign.first_qualifying_per_card(w.txn, w.card, w.app_member, "2024-09-30")
+    assert got[30.0, 30].cards == winners.count() > 0
+    for (least, end), r in got.items():
+        assert all(r.cards >= o.cards for (m, e), o in got.items() if m >= least and e <= end)
+    none = campaign.campaign_scenarios(w.txn.limit(0), w.card, w.app_member, "2024-09-30", [30], [7, 30])
+    assert df_rows(none) == [(30.0, 30, 0, 0.0), (30.0, 7, 0, 0.0)]
