@@ -9,6 +9,7 @@ import random
 import re
 import time
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cardwright.llm import lines, pages, secrets, tokens
@@ -27,6 +28,28 @@ def test_long_words_count_as_the_library_counts(spark):
     assert time.time() - began < 60
 
 
+def test_texts_split_by_the_rule_in_less_than_half_its_time():
+    import regex
+
+    split, draw = regex.compile(tokens.SPLIT).findall, random.Random(5)
+    parts = [*"  \n\t'''stmdrevlSab1²٣é漢😀.,\xa0\x1c　", "'s", "'re", "'ll", "'ve", " '"]
+    texts = [None, ""] + ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(30_000)]
+    texts.append(" ".join("".join(draw.choices("etaoinshr", k=5)) for _ in range(500_000)))
+
+    def found():
+        for pieces, bounds in tokens.split_texts(pa.array(texts)):
+            words = pieces.to_pylist()
+            yield from (words[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()))
+
+    assert list(found()) == [split(t or "") for t in texts]
+    began = time.process_time()
+    split(texts[-1])
+    by_rule = time.process_time() - began
+    began = time.process_time()
+    list(tokens.split_texts(pa.array(texts[-1:])))
+    assert time.process_time() - began < by_rule / 2
+
+
 def test_very_many_secrets_in_one_text(spark):
     text = " ".join(f"token={k:08d} é" if k % 3 else f"token={k} x" for k in range(100_000))
     df = spark.createDataFrame([(text,), ("token=12345678",), ("none",), (" ".join(["token=abcdefgh"] * 301),)], "text string")
