@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwright.llm import language, lines, mixing, ngrams, packing, tokens
-from cardwright.session import cut_lineage
+from cardwright.session import bound_batches, cut_lineage
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -26,6 +26,7 @@ def keeps_columns(stage: Stage) -> Stage:
 
     @wraps(stage)
     def run(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        bound_batches(spark)
         own = {c: f"__own{k}" for k, c in enumerate(docs.columns) if c not in COLUMNS}
         found = stage(spark, docs.withColumnsRenamed(own), root)
         return found.withColumnsRenamed({hidden: c for c, hidden in own.items()}).select(docs.columns)
@@ -67,6 +68,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Place every document in training sequences of 512 to 8192 tokens."""
+    bound_batches(spark)
     return packing.pack_texts(docs, tokens.tokenizer_path("byte_bpe_50k.json"))
 
 

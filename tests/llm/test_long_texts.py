@@ -10,6 +10,7 @@ import re
 import time
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from cardwright.llm import lines, pages, secrets, tokens
@@ -50,6 +51,21 @@ def test_texts_split_by_the_rule_in_less_than_half_its_time():
     assert time.process_time() - began < by_rule / 2
 
 
+@pytest.mark.parametrize("stage", [0, -1])
+def test_stages_read_long_texts_in_small_batches(spark, stage):
+    import corpus_pipeline
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["n"])
+
+    other = spark.newSession()
+    docs = other.range(0, 300, 1, 1).selectExpr("id as doc_id", "repeat('made up ', 10000) as text", "'en' as lang", "'s' as source", "80000L as n_chars")
+    found = corpus_pipeline.STAGES[stage][1](other, docs, "")
+    assert found.select("doc_id").distinct().count() == 300
+    assert max(r.n for r in docs.mapInArrow(sizes, "n long").collect()) < 6_000_000
+
+
 def test_very_many_secrets_in_one_text(spark):
     text = " ".join(f"token={k:08d} é" if k % 3 else f"token={k} x" for k in range(100_000))
     df = spark.createDataFrame([(text,), ("token=12345678",), ("none",), (" ".join(["token=abcdefgh"] * 301),)], "text string")
