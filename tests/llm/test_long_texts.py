@@ -9,11 +9,12 @@ import random
 import re
 import time
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cardwright.llm import lines, pages, secrets, tokens
+from cardwright.llm import lines, ngrams, pages, secrets, textarrays, tokens
 
 
 def test_long_words_count_as_the_library_counts(spark):
@@ -66,6 +67,21 @@ def test_stages_read_long_texts_in_small_batches(spark, stage):
     assert max(r.n for r in docs.mapInArrow(sizes, "n long").collect()) < 6_000_000
 
 
+def test_use_of_word_sequences_is_summed_in_small_rows(spark, monkeypatch):
+    texts = [f"made up words {k % 7} in text {k % 50} again" for k in range(400)] + [None, "", "short"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(9)
+    raw = "".join(t or "" for t in texts).encode()
+    offsets = np.cumsum([0, *(len(t or "") for t in texts)])
+    codes = np.concatenate(list(textarrays.word_shingles(np.frombuffer(raw, np.uint8), offsets, 3)))
+    used = np.bincount((codes >> np.uint64(64 - ngrams.SKETCH_BITS)).astype(np.int64), minlength=1 << ngrams.SKETCH_BITS)
+    sent = ngrams._sketches(docs, 3, "text").select(F.octet_length("counts").alias("n")).collect()
+    assert sent and max(r.n for r in sent) <= 1 << 16
+    # Whole sketches must not go through Python tasks of another kind, which keep memory of their own.
+    monkeypatch.setattr(type(docs), "rdd", property(lambda frame: pytest.fail("the sketch left the data frame")))
+    assert (ngrams.rarity(docs, 3) == (4 * np.log2(used.astype(np.float32) + np.float32(1))).astype(np.uint8)).all()
+    assert not ngrams.rarity(docs.limit(0), 3).any()
+
+
 def test_very_many_secrets_in_one_text(spark):
     text = " ".join(f"token={k:08d} é" if k % 3 else f"token={k} x" for k in range(100_000))
     df = spark.createDataFrame([(text,), ("token=12345678",), ("none",), (" ".join(["token=abcdefgh"] * 301),)], "text string")
