@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cardwright.llm import embeddings, language, lines, mixing, ngrams, packing, pages, secrets, tokens, topk
+from cardwright.llm.blocks import BLOCK, HIGH, LOW
 from cardwright.llm.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, score string, key string"
@@ -117,6 +120,54 @@ def test_short_lines_go_if_they_repeat(spark):
     assert [got[k].dropped_lines for k in range(2)] == [0, 4]
 
 
+def test_few_lines_that_meet_are_compared_together():
+    draw, rows, group = random.Random(7), [], []
+    for k in range(4000):
+        line = "".join(draw.choices("abcdefgh é漢", k=draw.choice([8, 9, 40, 200])))
+        for _ in range(draw.choice([2, 2, 2, 3, 5])):
+            at = draw.randrange(len(line))
+            rows.append(draw.choice([line, line[:at] + "#" + line[at + 1:], line[at // 8:], line[::-1], line + line]))
+            group.append(k)
+    group = np.array(group)
+    ends = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group)).tolist()
+
+    def together():
+        for at, end in zip([0, *ends[99::100]], ends[99::100]):
+            left, right = lines._compare_few(pa.array(rows[at:end]), group[at:end], 80)
+            yield from zip((at + x for x in left), (at + x for x in right))
+
+    def apart():
+        for at, end in zip([0, *ends], ends):
+            ids, block = np.arange(at, end), np.zeros(end - at, dtype=np.int32)
+            run = pa.table({"h": ids, "line": rows[at:end], BLOCK: block, LOW: block, HIGH: block})
+            found = lines._compare_many(run, 80)
+            yield from zip(found["a"].to_pylist(), found["b"].to_pylist()) if found else ()
+
+    began = time.process_time()
+    got = list(together())
+    between = time.process_time()
+    want = list(apart())
+    assert components(range(len(rows)), got) == components(range(len(rows)), want) and want
+    assert 2 * (between - began) < time.process_time() - between
+
+
+def test_lines_match_brute_force_in_groups_of_any_size(spark):
+    draw = random.Random(11)
+    base = ["".join(draw.choices("abcdefghij klmnop", k=n)) for n in (30, 60, 90, 120, 70_000)]
+    texts = []
+    for n, line in zip((2, 5, 40, 600, 3), base):
+        for _ in range(n):
+            at = draw.randrange(len(line))
+            texts.append(line[:at] + draw.choice("XYZ") + line[at + 1:] if draw.random() < 0.9 else line)
+    draw.shuffle(texts)
+    sets = [{t[k:k + lines.SHINGLE] for k in range(len(t) - lines.SHINGLE + 1)} for t in texts]
+    alike = [(a, b) for a, b in combinations(range(len(texts)), 2) if len(texts[a]) == len(texts[b])
+             and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    root = components(range(len(texts)), alike)
+    got = {r.doc_id: r.dropped_lines for r in lines.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {k: int(root[k] != k) for k in root}
+
+
 def test_mix_meets_targets_and_repeats(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 20).cast("int")).alias("text"),
                                     F.when(F.col("id") % 3 > 0, F.concat(F.lit("s"), F.col("id") % 5)).alias("source"))
